@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def minutes_between_udf(start: pd.Series, end: pd.Series) -> pd.Series:
     """Minutes from ``start`` to ``end`` on whole epoch seconds; NULL in, NULL out."""
     s = start.dt.floor("s")

@@ -57,16 +57,6 @@ FROM ({SILVER_SQL}) s GROUP BY ALL
 
 FEED_DEDUPE_SQL = "SELECT DISTINCT * FROM customer_feed"
 
-LANDING_CHECK_SQL = """
-SELECT count(DISTINCT file_path) AS files, count(*) AS lines,
-       count(*) FILTER (WHERE regexp_matches(value, '^\\s*$')) AS blank_lines,
-       count(*) FILTER (WHERE NOT regexp_matches(value, '^\\s*$') AND json_valid(value)
-                        AND json_type(value) = 'OBJECT') AS record_lines,
-       0 AS malformed_lines
-FROM landing_lines
-"""
-
-
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, "customer_feed")
 

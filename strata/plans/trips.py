@@ -18,7 +18,7 @@ from strata.workspace import new_dir
 PICKUP = "Trip_Pickup_DateTime"
 DROPOFF = "Trip_Dropoff_DateTime"
 COORDINATES = ["Start_Lon", "Start_Lat", "End_Lon", "End_Lat"]
-NO_PASSENGERS = F.col("Passenger_Count") == 0
+NO_PASSENGERS = "Passenger_Count = 0"
 
 # DuckDB form of the datetime text parser (same shape rule, then a checked parse).
 _DUCK_TS = (
@@ -130,7 +130,7 @@ def trips_per_pickup_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_no_passengers_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
     """Trips recorded with zero passengers, per vendor."""
-    trips = read_trips(spark, folder).where(NO_PASSENGERS)
+    trips = read_trips(spark, folder).where(F.expr(NO_PASSENGERS))
     return trips.groupBy("vendor_name").agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
 
 
@@ -181,7 +181,7 @@ def trips_vendor_lookup(spark: SparkSession, folder: str, vendor: str = "VTS") -
     """Zero-passenger trips of one vendor, reading only that vendor's folder."""
     path, trips = write_by_vendor(spark, folder)
     data = read_partitioned(spark, path, trips.schema)
-    return data.where((F.col("vendor_name") == vendor) & NO_PASSENGERS)
+    return data.where((F.col("vendor_name") == vendor) & F.expr(NO_PASSENGERS))
 
 
 def trips_layout_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,16 +43,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | None =
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-# CSV options that make a round trip lossless: quotes around every value keep
-# leading spaces and line breaks, empty strings are written as "" and NULL as
-# nothing, and timestamps keep microseconds.
+# CSV options that make a round trip lossless: NULL is written as an empty
+# field and the empty string as a quoted "" (Spark's defaults), values with
+# quotes, commas or line breaks are quoted with doubled quotes, spaces are
+# never trimmed, and timestamps keep microseconds and their zone.
 CSV_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "multiLine": "true",
-    "emptyValue": '""',
-    "nullValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -60,6 +58,11 @@ CSV_OPTIONS = {
 }
 
 
+# On reading, only an unquoted empty field is NULL: a quoted "" stays an empty
+# string because no text equals this NULL marker.
+CSV_READ_NULL = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV files with a header row; see ``CSV_OPTIONS``."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
@@ -67,7 +70,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV with a header.  With ``schema`` no inference pass is needed."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", CSV_READ_NULL)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
