@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from strata.operators.changes import matches
+from strata.operators.changes import matches, update_where
 from strata.operators.dedupe import latest_per_key
 from strata.operators.joins import maybe_broadcast
 from strata.workspace import path_exists
@@ -215,7 +215,12 @@ def write_version(
     obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     folder = _write_files(counted, root, partition_by, max_records_per_file)
-    written = int(obs.get.get("rows", 0) or 0)
+    try:
+        written = int(obs.get.get("rows", 0) or 0)
+    except Exception:
+        # The optimizer can drop the counting node of an input known to be
+        # empty; count what was written instead.
+        written = spark.read.parquet(folder).count() if path_exists(spark, folder) else 0
     new_files = _list_files(spark, folder)
     if version > 0 and mode == "append":
         manifest = _manifest(spark, root, version - 1).unionByName(new_files)
@@ -227,56 +232,61 @@ def write_version(
     return _commit(spark, root, version, manifest, "WRITE", params, row_count, written, df.schema, partition_by)
 
 
+def _affected(rows_with_file: DataFrame) -> DataFrame:
+    """Per data file, the number of rows a change touches in it."""
+    return rows_with_file.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def _rewrite(
     spark: SparkSession,
     root: str,
-    operation: str,
-    parameters: dict,
-    affected_files: DataFrame,
+    affected: DataFrame,
     transform,
     extra_rows: DataFrame | None = None,
-    metric_names: tuple[str, ...] = (),
-) -> tuple[int, dict]:
-    """Rewrite the affected files of the latest version through ``transform`` and commit.
+) -> dict:
+    """Rewrite the affected files of the latest version through ``transform``.
 
-    ``transform(rows, observation)`` returns the rows to write in place of the
-    affected files; it records its counts in the observation.
+    ``affected`` holds one row per touched file with the number of touched
+    rows (``_n``); only the file list and the total reach the driver.
+    Returns the new manifest and what the commit needs.
     """
     row = _version_row(spark, root, None)
-    base_version = int(row["version"])
     schema, partition_by = _table_meta(row)
-    paths = [r[0] for r in affected_files.distinct().collect()]
-    obs = Observation(f"{operation.lower()}_{uuid.uuid4().hex[:8]}")
-    rows = _read_files(spark, root, paths, schema, partition_by).drop(FILE_COL)
-    out = transform(rows, obs)
-    if extra_rows is not None:
-        out = out.unionByName(extra_rows)
-    folder = _write_files(out.select(*[f.name for f in schema.fields]), root, partition_by) if (paths or extra_rows is not None) else None
-    metrics = {k: int(v or 0) for k, v in obs.get.items()} if (paths or extra_rows is not None) else {k: 0 for k in metric_names}
-    old = _manifest(spark, root, base_version)
+    touched = affected.collect()
+    paths = [r[FILE_COL] for r in touched]
+    total = sum(int(r["_n"]) for r in touched)
+    folder = None
+    if paths or extra_rows is not None:
+        rows = _read_files(spark, root, paths, schema, partition_by).drop(FILE_COL)
+        out = transform(rows)
+        if extra_rows is not None:
+            out = out.unionByName(extra_rows)
+        folder = _write_files(out.select(*[f.name for f in schema.fields]), root, partition_by)
+    old = _manifest(spark, root, int(row["version"]))
     gone = spark.createDataFrame([(p,) for p in paths], "path string")
     manifest = old.join(gone, "path", "left_anti")
     if folder is not None:
         manifest = manifest.unionByName(_list_files(spark, folder))
-    return base_version, {"manifest": manifest, "schema": schema, "partition_by": partition_by, "row": row, "metrics": metrics}
+    return {
+        "version": int(row["version"]) + 1,
+        "manifest": manifest,
+        "schema": schema,
+        "partition_by": partition_by,
+        "row_count": int(row["row_count"]),
+        "touched": total,
+    }
 
 
 def delete_rows(spark: SparkSession, root: str, predicate) -> int:
     """Commit a version without the rows where ``predicate`` is true (NULL keeps the row)."""
     pred_text = predicate if isinstance(predicate, str) else str(predicate)
     current = read_version(spark, root, with_file=True)
-    affected = current.where(matches(predicate)).select(FILE_COL)
-
-    def transform(rows: DataFrame, obs: Observation) -> DataFrame:
-        observed = rows.observe(obs, F.count_if(matches(predicate)).alias("removed"))
-        return observed.where(~matches(predicate))
-
-    base, ctx = _rewrite(spark, root, "DELETE", {"predicate": pred_text}, affected, transform, metric_names=("removed",))
-    removed = ctx["metrics"].get("removed", 0)
-    row_count = int(ctx["row"]["row_count"]) - removed
+    affected = _affected(current.where(matches(predicate)))
+    ctx = _rewrite(spark, root, affected, lambda rows: rows.where(~matches(predicate)))
+    removed = ctx["touched"]
     return _commit(
-        spark, root, base + 1, ctx["manifest"], "DELETE", {"predicate": pred_text}, row_count, removed,
-        ctx["schema"], ctx["partition_by"], {"rows_removed": removed},
+        spark, root, ctx["version"], ctx["manifest"], "DELETE", {"predicate": pred_text},
+        ctx["row_count"] - removed, removed, ctx["schema"], ctx["partition_by"], {"rows_removed": removed},
     )
 
 
@@ -286,21 +296,14 @@ def update_rows(spark: SparkSession, root: str, predicate, assignments: dict) ->
     Right-hand sides see the old row; derived columns (such as a partition
     column computed from the updated one) are not recomputed.
     """
-    from strata.operators.changes import update_where
-
     pred_text = predicate if isinstance(predicate, str) else str(predicate)
     current = read_version(spark, root, with_file=True)
-    affected = current.where(matches(predicate)).select(FILE_COL)
-
-    def transform(rows: DataFrame, obs: Observation) -> DataFrame:
-        observed = rows.observe(obs, F.count_if(matches(predicate)).alias("changed"))
-        return update_where(observed, predicate, assignments)
-
+    affected = _affected(current.where(matches(predicate)))
+    ctx = _rewrite(spark, root, affected, lambda rows: update_where(rows, predicate, assignments))
+    changed = ctx["touched"]
     params = {"predicate": pred_text, "set": {k: (v if not isinstance(v, Column) else str(v)) for k, v in assignments.items()}}
-    base, ctx = _rewrite(spark, root, "UPDATE", params, affected, transform, metric_names=("changed",))
-    changed = ctx["metrics"].get("changed", 0)
     return _commit(
-        spark, root, base + 1, ctx["manifest"], "UPDATE", params, int(ctx["row"]["row_count"]), changed,
+        spark, root, ctx["version"], ctx["manifest"], "UPDATE", params, ctx["row_count"], changed,
         ctx["schema"], ctx["partition_by"], {"rows_changed": changed},
     )
 
@@ -315,26 +318,18 @@ def merge_rows(spark: SparkSession, root: str, source: DataFrame, keys: list[str
     schema, _ = _table_meta(row)
     winners = latest_per_key(source.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), keys, order_cols)
     winners = winners.checkpoint(eager=True)
+    source_rows = winners.count()
     win_keys, _ = maybe_broadcast(winners.select(*keys))
     current = read_version(spark, root, with_file=True)
-    affected = current.join(win_keys, keys, "left_semi").select(FILE_COL)
-    marked_keys = win_keys.withColumn("_matched", F.lit(True))
-    win_obs = Observation(f"merge_src_{uuid.uuid4().hex[:8]}")
-    counted_winners = winners.observe(win_obs, F.count(F.lit(1)).alias("source_rows"))
-
-    def transform(rows: DataFrame, obs: Observation) -> DataFrame:
-        tagged = rows.join(marked_keys, keys, "left")
-        observed = tagged.observe(obs, F.count_if(F.col("_matched").isNotNull()).alias("updated"))
-        return observed.where(F.col("_matched").isNull()).drop("_matched")
-
-    base, ctx = _rewrite(spark, root, "MERGE", {"keys": keys}, affected, transform, extra_rows=counted_winners)
-    updated = ctx["metrics"].get("updated", 0)
-    source_rows = int(win_obs.get.get("source_rows", 0) or 0)
+    affected = _affected(current.join(win_keys, keys, "left_semi"))
+    ctx = _rewrite(
+        spark, root, affected, lambda rows: rows.join(win_keys, keys, "left_anti"), extra_rows=winners
+    )
+    updated = ctx["touched"]
     inserted = source_rows - updated
-    row_count = int(ctx["row"]["row_count"]) + inserted
     return _commit(
-        spark, root, base + 1, ctx["manifest"], "MERGE", {"keys": keys, "order_by": order_cols}, row_count,
-        updated + inserted, ctx["schema"], ctx["partition_by"],
+        spark, root, ctx["version"], ctx["manifest"], "MERGE", {"keys": keys, "order_by": order_cols},
+        ctx["row_count"] + inserted, updated + inserted, ctx["schema"], ctx["partition_by"],
         {"rows_updated": updated, "rows_inserted": inserted},
     )
 
@@ -352,6 +347,14 @@ def restore_version(spark: SparkSession, root: str, version: int) -> int:
     )
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
+    cond = None
+    for c in cols:
+        part = left[c].eqNullSafe(right[c])
+        cond = part if cond is None else cond & part
+    return cond
+
+
 def compact(spark: SparkSession, root: str, target_bytes: int) -> int:
     """Commit a version whose partitions are rewritten into files near ``target_bytes``.
 
@@ -362,44 +365,40 @@ def compact(spark: SparkSession, root: str, target_bytes: int) -> int:
     written by as many tasks as it has target-size files.
     """
     row = _version_row(spark, root, None)
-    base_version = int(row["version"])
     schema, partition_by = _table_meta(row)
     current = read_version(spark, root, with_file=True)
-    files = _manifest(spark, root, base_version).withColumnRenamed("path", FILE_COL)
-    per_file = current.select(*partition_by, FILE_COL).distinct().join(files, FILE_COL, "inner")
-    parts = per_file.groupBy(*partition_by).agg(
-        F.count(F.lit(1)).alias("_files"), F.sum("bytes").alias("_bytes")
-    )
+    files = _manifest(spark, root, int(row["version"])).withColumnRenamed("path", FILE_COL)
+    per_file = current.groupBy(*partition_by, FILE_COL).agg(F.count(F.lit(1)).alias("_n"))
+    per_file = per_file.join(files, FILE_COL, "inner")
+    parts = per_file.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_files"), F.sum("bytes").alias("_bytes"))
     parts = parts.withColumn(
         "_target", F.least(F.col("_files"), F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes))))
     ).where(F.col("_target") < F.col("_files"))
-    parts = parts.checkpoint(eager=True)
-    plan, _ = maybe_broadcast(parts.select(*partition_by, "_target"))
-    affected = per_file.join(parts.select(*partition_by), [*partition_by], "left_semi") if partition_by else (
-        per_file if parts.count() > 0 else per_file.limit(0)
-    )
-    affected = affected.select(FILE_COL)
-    total = parts.agg(F.sum("_target")).collect()[0][0] or 1
+    # One row per partition value that gains from compaction.
+    parts = parts.select(*partition_by, "_target").checkpoint(eager=True)
+    plan, _ = maybe_broadcast(parts)
+    if partition_by:
+        affected = per_file.join(plan, _null_safe_on(per_file, plan, partition_by), "left_semi")
+    else:
+        affected = per_file.where(F.lit(parts.count() > 0))
+    total = int(parts.agg(F.sum("_target")).collect()[0][0] or 1)
 
-    def transform(rows: DataFrame, obs: Observation) -> DataFrame:
-        observed = rows.observe(obs, F.count(F.lit(1)).alias("rewritten"))
+    def transform(rows: DataFrame) -> DataFrame:
         if partition_by:
-            cond = None
-            for p in partition_by:
-                c = observed[p].eqNullSafe(plan[p])
-                cond = c if cond is None else cond & c
-            planned = observed.join(plan, cond, "inner").select(*[observed[c] for c in observed.columns], plan["_target"])
+            planned = rows.join(plan, _null_safe_on(rows, plan, partition_by), "inner").select(
+                *[rows[c] for c in rows.columns], plan["_target"]
+            )
         else:
-            planned = observed.withColumn("_target", F.lit(int(total)))
+            planned = rows.withColumn("_target", F.lit(total))
         bucket = F.pmod(F.xxhash64(*[F.col(f.name) for f in schema.fields]), F.col("_target"))
         spread = planned.withColumn("_bucket", bucket)
-        return spread.repartition(int(total), *partition_by, "_bucket").drop("_bucket", "_target")
+        return spread.repartition(total, *partition_by, "_bucket").drop("_bucket", "_target")
 
-    base, ctx = _rewrite(spark, root, "OPTIMIZE", {"target_bytes": target_bytes}, affected, transform, metric_names=("rewritten",))
-    rewritten = ctx["metrics"].get("rewritten", 0)
+    ctx = _rewrite(spark, root, affected.select(FILE_COL, "_n"), transform)
+    rewritten = ctx["touched"]
     return _commit(
-        spark, root, base + 1, ctx["manifest"], "OPTIMIZE", {"target_bytes": target_bytes},
-        int(ctx["row"]["row_count"]), rewritten, ctx["schema"], ctx["partition_by"], {"rows_rewritten": rewritten},
+        spark, root, ctx["version"], ctx["manifest"], "OPTIMIZE", {"target_bytes": target_bytes},
+        ctx["row_count"], rewritten, ctx["schema"], ctx["partition_by"], {"rows_rewritten": rewritten},
     )
 
 
