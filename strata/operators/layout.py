@@ -84,9 +84,14 @@ def file_stats(spark: SparkSession, path: str, cols: list[str] = ()) -> DataFram
     return df.groupBy(F.col("_metadata.file_path").alias("file")).agg(*aggs)
 
 
-def layout_report(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
-    """Per partition value: ``row_count``, ``files`` and ``bytes`` of a partitioned dataset."""
-    df = spark.read.parquet(path)
+def layout_report(spark: SparkSession, path: str, partition_col: str, schema=None) -> DataFrame:
+    """Per partition value: ``row_count``, ``files`` and ``bytes`` of a partitioned dataset.
+
+    With ``schema`` the partition values keep their declared type instead of
+    the type inferred from folder names.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(path)
     per_file = df.groupBy(
         F.col(partition_col), F.col("_metadata.file_path").alias("_file")
     ).agg(F.count(F.lit(1)).alias("_rows"), F.max("_metadata.file_size").alias("_bytes"))

@@ -186,8 +186,8 @@ def trips_vendor_lookup(spark: SparkSession, folder: str, vendor: str = "VTS") -
 
 def trips_layout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, files and bytes per vendor folder of the vendor-partitioned dataset."""
-    path, _ = write_by_vendor(spark, folder)
-    return layout.layout_report(spark, path, "vendor_name")
+    path, trips = write_by_vendor(spark, folder)
+    return layout.layout_report(spark, path, "vendor_name", trips.schema)
 
 
 def trips_repartitioned_write(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
