@@ -75,22 +75,29 @@ def history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _version_row(spark: SparkSession, root: str, version: int | None):
-    h = history(spark, root)
-    if version is None:
-        rows = h.orderBy(F.col("version").desc()).limit(1).collect()
-    else:
-        rows = h.where(F.col("version") == version).collect()
-    if not rows:
+def _state(spark: SparkSession, root: str) -> dict:
+    """All history rows by version, read in one small job (empty for a new table)."""
+    if not path_exists(spark, _history_path(root)):
+        return {}
+    return {int(r["version"]): r for r in history(spark, root).collect()}
+
+
+def _pick(state: dict, root: str, version: int | None):
+    if not state:
+        raise VersionError(f"no versioned table at {root}")
+    key = max(state) if version is None else version
+    if key not in state:
         raise VersionError(f"version {version} does not exist in {root}")
-    return rows[0]
+    return state[key]
+
+
+def _version_row(spark: SparkSession, root: str, version: int | None):
+    return _pick(_state(spark, root), root, version)
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    if not path_exists(spark, _history_path(root)):
-        return None
-    rows = spark.read.parquet(_history_path(root)).agg(F.max("version")).collect()
-    return None if rows[0][0] is None else int(rows[0][0])
+    state = _state(spark, root)
+    return max(state) if state else None
 
 
 def _manifest(spark: SparkSession, root: str, version: int) -> DataFrame:
@@ -116,6 +123,10 @@ def _table_meta(row) -> tuple[StructType, list[str]]:
 def read_version(spark: SparkSession, root: str, version: int | None = None, with_file: bool = False) -> DataFrame:
     """Rows of ``version`` (default: the latest).  An unknown version raises :class:`VersionError`."""
     row = _version_row(spark, root, version)
+    return _read_row(spark, root, row, with_file)
+
+
+def _read_row(spark: SparkSession, root: str, row, with_file: bool) -> DataFrame:
     schema, partition_by = _table_meta(row)
     paths = [r["path"] for r in _manifest(spark, root, int(row["version"])).collect()]
     df = _read_files(spark, root, paths, schema, partition_by)
@@ -159,14 +170,13 @@ def _commit(
     schema: StructType,
     partition_by: list[str],
     metrics: dict | None = None,
+    previous=None,
 ) -> int:
+    """Write the manifest, then the history row that makes ``version`` visible."""
     manifest.select("path", "bytes").write.mode("overwrite").parquet(_manifest_path(root, version))
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    previous = latest_version(spark, root)
-    if previous is not None:
-        prev_at = _version_row(spark, root, previous)["committed_at"]
-        if prev_at is not None and prev_at > now:
-            now = prev_at
+    if previous is not None and previous["committed_at"] is not None and previous["committed_at"] > now:
+        now = previous["committed_at"]
     entry = spark.createDataFrame(
         [
             (
@@ -186,11 +196,6 @@ def _commit(
     return version
 
 
-def _next_version(spark: SparkSession, root: str) -> int:
-    v = latest_version(spark, root)
-    return 0 if v is None else v + 1
-
-
 def write_version(
     df: DataFrame,
     root: str,
@@ -205,13 +210,12 @@ def write_version(
     """
     spark = df.sparkSession
     partition_by = list(partition_by)
-    version = _next_version(spark, root)
-    if version > 0:
-        row = _version_row(spark, root, None)
-        old_schema, old_parts = _table_meta(row)
-        if mode == "append":
-            partition_by = old_parts
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in old_schema.fields])
+    state = _state(spark, root)
+    previous = _pick(state, root, None) if state else None
+    version = 0 if previous is None else int(previous["version"]) + 1
+    if previous is not None and mode == "append":
+        old_schema, partition_by = _table_meta(previous)
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in old_schema.fields])
     obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     folder = _write_files(counted, root, partition_by, max_records_per_file)
@@ -222,14 +226,17 @@ def write_version(
         # empty; count what was written instead.
         written = spark.read.parquet(folder).count() if path_exists(spark, folder) else 0
     new_files = _list_files(spark, folder)
-    if version > 0 and mode == "append":
+    if previous is not None and mode == "append":
         manifest = _manifest(spark, root, version - 1).unionByName(new_files)
-        row_count = int(_version_row(spark, root, None)["row_count"]) + written
+        row_count = int(previous["row_count"]) + written
     else:
         manifest = new_files
         row_count = written
     params = dict(parameters or {}, mode=mode, partition_by=partition_by)
-    return _commit(spark, root, version, manifest, "WRITE", params, row_count, written, df.schema, partition_by)
+    return _commit(
+        spark, root, version, manifest, "WRITE", params, row_count, written, df.schema, partition_by,
+        previous=previous,
+    )
 
 
 def _affected(rows_with_file: DataFrame) -> DataFrame:
@@ -240,6 +247,7 @@ def _affected(rows_with_file: DataFrame) -> DataFrame:
 def _rewrite(
     spark: SparkSession,
     root: str,
+    row,
     affected: DataFrame,
     transform,
     extra_rows: DataFrame | None = None,
@@ -250,7 +258,6 @@ def _rewrite(
     rows (``_n``); only the file list and the total reach the driver.
     Returns the new manifest and what the commit needs.
     """
-    row = _version_row(spark, root, None)
     schema, partition_by = _table_meta(row)
     touched = affected.collect()
     paths = [r[FILE_COL] for r in touched]
@@ -274,19 +281,21 @@ def _rewrite(
         "partition_by": partition_by,
         "row_count": int(row["row_count"]),
         "touched": total,
+        "previous": row,
     }
 
 
 def delete_rows(spark: SparkSession, root: str, predicate) -> int:
     """Commit a version without the rows where ``predicate`` is true (NULL keeps the row)."""
     pred_text = predicate if isinstance(predicate, str) else str(predicate)
-    current = read_version(spark, root, with_file=True)
+    row = _version_row(spark, root, None)
+    current = _read_row(spark, root, row, with_file=True)
     affected = _affected(current.where(matches(predicate)))
-    ctx = _rewrite(spark, root, affected, lambda rows: rows.where(~matches(predicate)))
+    ctx = _rewrite(spark, root, row, affected, lambda rows: rows.where(~matches(predicate)))
     removed = ctx["touched"]
     return _commit(
         spark, root, ctx["version"], ctx["manifest"], "DELETE", {"predicate": pred_text},
-        ctx["row_count"] - removed, removed, ctx["schema"], ctx["partition_by"], {"rows_removed": removed},
+        ctx["row_count"] - removed, removed, ctx["schema"], ctx["partition_by"], {"rows_removed": removed}, previous=ctx["previous"],
     )
 
 
@@ -297,14 +306,15 @@ def update_rows(spark: SparkSession, root: str, predicate, assignments: dict) ->
     column computed from the updated one) are not recomputed.
     """
     pred_text = predicate if isinstance(predicate, str) else str(predicate)
-    current = read_version(spark, root, with_file=True)
+    row = _version_row(spark, root, None)
+    current = _read_row(spark, root, row, with_file=True)
     affected = _affected(current.where(matches(predicate)))
-    ctx = _rewrite(spark, root, affected, lambda rows: update_where(rows, predicate, assignments))
+    ctx = _rewrite(spark, root, row, affected, lambda rows: update_where(rows, predicate, assignments))
     changed = ctx["touched"]
     params = {"predicate": pred_text, "set": {k: (v if not isinstance(v, Column) else str(v)) for k, v in assignments.items()}}
     return _commit(
         spark, root, ctx["version"], ctx["manifest"], "UPDATE", params, ctx["row_count"], changed,
-        ctx["schema"], ctx["partition_by"], {"rows_changed": changed},
+        ctx["schema"], ctx["partition_by"], {"rows_changed": changed}, previous=ctx["previous"],
     )
 
 
@@ -320,30 +330,31 @@ def merge_rows(spark: SparkSession, root: str, source: DataFrame, keys: list[str
     winners = winners.checkpoint(eager=True)
     source_rows = winners.count()
     win_keys, _ = maybe_broadcast(winners.select(*keys))
-    current = read_version(spark, root, with_file=True)
+    current = _read_row(spark, root, row, with_file=True)
     affected = _affected(current.join(win_keys, keys, "left_semi"))
     ctx = _rewrite(
-        spark, root, affected, lambda rows: rows.join(win_keys, keys, "left_anti"), extra_rows=winners
+        spark, root, row, affected, lambda rows: rows.join(win_keys, keys, "left_anti"), extra_rows=winners
     )
     updated = ctx["touched"]
     inserted = source_rows - updated
     return _commit(
         spark, root, ctx["version"], ctx["manifest"], "MERGE", {"keys": keys, "order_by": order_cols},
         ctx["row_count"] + inserted, updated + inserted, ctx["schema"], ctx["partition_by"],
-        {"rows_updated": updated, "rows_inserted": inserted},
+        {"rows_updated": updated, "rows_inserted": inserted}, previous=ctx["previous"],
     )
 
 
 def restore_version(spark: SparkSession, root: str, version: int) -> int:
     """Commit a new version whose rows are those of ``version``; no data file is rewritten."""
-    src = _version_row(spark, root, version)
+    state = _state(spark, root)
+    src = _pick(state, root, version)
+    latest = _pick(state, root, None)
     schema, partition_by = _table_meta(src)
-    target = _next_version(spark, root)
     manifest = _manifest(spark, root, version)
     rows = int(src["row_count"])
     return _commit(
-        spark, root, target, manifest, "RESTORE", {"version": version}, rows, rows, schema, partition_by,
-        {"restored_version": version},
+        spark, root, int(latest["version"]) + 1, manifest, "RESTORE", {"version": version}, rows, rows,
+        schema, partition_by, {"restored_version": version}, previous=latest,
     )
 
 
@@ -366,7 +377,7 @@ def compact(spark: SparkSession, root: str, target_bytes: int) -> int:
     """
     row = _version_row(spark, root, None)
     schema, partition_by = _table_meta(row)
-    current = read_version(spark, root, with_file=True)
+    current = _read_row(spark, root, row, with_file=True)
     files = _manifest(spark, root, int(row["version"])).withColumnRenamed("path", FILE_COL)
     per_file = current.groupBy(*partition_by, FILE_COL).agg(F.count(F.lit(1)).alias("_n"))
     per_file = per_file.join(files, FILE_COL, "inner")
@@ -394,11 +405,12 @@ def compact(spark: SparkSession, root: str, target_bytes: int) -> int:
         spread = planned.withColumn("_bucket", bucket)
         return spread.repartition(total, *partition_by, "_bucket").drop("_bucket", "_target")
 
-    ctx = _rewrite(spark, root, affected.select(FILE_COL, "_n"), transform)
+    ctx = _rewrite(spark, root, row, affected.select(FILE_COL, "_n"), transform)
     rewritten = ctx["touched"]
     return _commit(
         spark, root, ctx["version"], ctx["manifest"], "OPTIMIZE", {"target_bytes": target_bytes},
         ctx["row_count"], rewritten, ctx["schema"], ctx["partition_by"], {"rows_rewritten": rewritten},
+        previous=ctx["previous"],
     )
 
 
