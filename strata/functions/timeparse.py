@@ -44,3 +44,8 @@ def minutes_between(start, end) -> Column:
     negative and is NULL when either side is NULL.
     """
     return (F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))) / F.lit(60.0)
+
+
+def format_month_first(c) -> Column:
+    """Timestamp as month-first text ``MM-dd-yyyy HH:mm:ss`` (the feed's event-time layout)."""
+    return F.date_format(_col(c), MONTH_FIRST_PATTERN)

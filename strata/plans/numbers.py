@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.caching import reused
 from strata.operators.joins import bucketed_join, save_bucketed
 from strata.sources import snapshots as snap
 from strata.sources.files import read_named, read_partitioned, write_partitioned
@@ -132,18 +133,14 @@ def number_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def number_part_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per part: row count, exact sum and latest timestamp, both aggregates from one cached input."""
-    base = _numbers(spark, folder).cache()
-    try:
+    with reused(_numbers(spark, folder)) as base:
         sizes = base.groupBy("part").agg(
             F.count(F.lit(1)).cast("bigint").alias("numbers"),
             F.sum(F.col("number").cast("decimal(38,0)")).cast("decimal(38,0)").alias("number_sum"),
         )
         latest = base.groupBy("part").agg(F.max("timestamp").alias("max_timestamp"))
         # One row per part: materialise the small result before the cache is released.
-        result = sizes.join(latest, "part").checkpoint(eager=True)
-    finally:
-        base.unpersist()
-    return result
+        return sizes.join(latest, "part").checkpoint(eager=True)
 
 
 def number_point_lookup(spark: SparkSession, folder: str, k: int = LOOKUP_NUMBER) -> DataFrame:

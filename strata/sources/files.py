@@ -89,3 +89,17 @@ def save_table(df: DataFrame, table: str, path: str, mode: str = "overwrite") ->
     """Save ``df`` as an external catalog table stored at ``path`` and return it read back by name."""
     df.write.mode(mode).option("path", path).saveAsTable(table)
     return df.sparkSession.table(table)
+
+
+def number_range(spark: SparkSession, n: int, parts: int = 10) -> DataFrame:
+    """Numbers ``0 .. n-1`` with ``part = number % parts`` (int), generated in parallel."""
+    return spark.range(n).select(
+        F.col("id").alias("number"), (F.col("id") % parts).cast("int").alias("part")
+    )
+
+
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run ``sql`` with each keyword DataFrame registered as a temporary view of that name."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)
