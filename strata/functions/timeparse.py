@@ -3,8 +3,7 @@
 Raw exports carry datetimes as text, with junk mixed in.  Every parser here
 is total: text that does not have the expected shape, or names a date or time
 that does not exist, gives NULL instead of raising, so one bad row never stops
-a job.  All results are timestamps in the session time zone (UTC for the
-jobs in this library).
+a job.  Text without a zone is read as UTC, whatever the session time zone.
 """
 
 from __future__ import annotations
@@ -28,13 +27,15 @@ def parse_datetime_text(c) -> Column:
     Impossible dates (30 February, hour 24) and any other layout give NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(ISO_TEXT_SHAPE), c.try_cast("timestamp"))
+    # The explicit zone makes the text a UTC time whatever the session time zone.
+    return F.when(c.rlike(ISO_TEXT_SHAPE), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_month_first_text(c) -> Column:
     """Strict ``MM-dd-yyyy HH:mm:ss`` (two-digit fields, a real calendar time), else NULL."""
     c = _col(c)
-    return F.when(c.rlike(MONTH_FIRST_SHAPE), F.try_to_timestamp(c, F.lit(MONTH_FIRST_PATTERN)))
+    utc_text = F.concat(c, F.lit(" +0000"))
+    return F.when(c.rlike(MONTH_FIRST_SHAPE), F.try_to_timestamp(utc_text, F.lit(MONTH_FIRST_PATTERN + " Z")))
 
 
 def minutes_between(start, end) -> Column:

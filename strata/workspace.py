@@ -60,6 +60,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents if missing."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.mkdirs(jpath)
+
+
 def has_visible_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds any file or folder whose name does not start with ``_`` or ``.``."""
     fs, jpath = _fs_and_path(spark, path)
