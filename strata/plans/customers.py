@@ -57,6 +57,41 @@ FROM ({SILVER_SQL}) s GROUP BY ALL
 
 FEED_DEDUPE_SQL = "SELECT DISTINCT * FROM customer_feed"
 
+CURRENT_STATE_SQL = """
+WITH valid AS (
+  SELECT *, CASE WHEN regexp_matches(operation_date, '^\\d{2}-\\d{2}-\\d{4} \\d{2}:\\d{2}:\\d{2}$')
+                 THEN try_strptime(operation_date, '%m-%d-%Y %H:%M:%S') END AS updated_at
+  FROM customer_feed
+  WHERE _rescued_data IS NULL AND id IS NOT NULL AND operation IN ('APPEND', 'DELETE', 'UPDATE')),
+last AS (
+  SELECT * FROM valid WHERE updated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, load_ts DESC,
+      source_file DESC NULLS LAST, operation DESC NULLS LAST, email DESC NULLS LAST,
+      address DESC NULLS LAST, firstname DESC NULLS LAST, lastname DESC NULLS LAST) = 1)
+SELECT id, firstname, lastname, email, address, updated_at, load_ts FROM last WHERE operation <> 'DELETE'
+"""
+
+FEED_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    + (f"count(*) FILTER (WHERE {c} = '') AS empty_count" if c != "load_ts" else "0 AS empty_count")
+    + " FROM customer_feed"
+    for c in FEED_COLUMNS
+)
+
+LANDING_CHECK_SQL = """
+WITH c AS (
+  SELECT file_path,
+         regexp_full_match(value, '\\s*') AS blank,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+              THEN len(json_keys(value)) = len(list_distinct(json_keys(value))) ELSE false END AS record
+  FROM landing_lines)
+SELECT count(DISTINCT file_path) AS files, count(*) AS lines,
+       count(*) FILTER (WHERE blank) AS blank_lines,
+       count(*) FILTER (WHERE NOT blank AND record) AS record_lines,
+       count(*) FILTER (WHERE NOT blank AND NOT record) AS malformed_lines
+FROM c
+"""
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, "customer_feed")
 

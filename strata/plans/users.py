@@ -65,6 +65,10 @@ USERS_ROW_ID_SQL = """
 SELECT row_number() OVER (ORDER BY registration_dttm, id) AS row_id, id, registration_dttm FROM user_profiles
 """
 USERS_TABLE_SQL = "SELECT * FROM user_profiles"
+USERS_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM user_profiles"
+    for c in USER_COLUMNS
+)
 
 
 def read_users(spark: SparkSession, folder: str) -> DataFrame:
