@@ -157,6 +157,14 @@ def number_point_lookup_unpruned(spark: SparkSession, path: str, k: int = LOOKUP
     return spark.read.parquet(path).where(F.col("number") == k)
 
 
+def number_point_lookup_full_scan(spark: SparkSession, folder: str, k: int = LOOKUP_NUMBER) -> DataFrame:
+    """Look up ``k`` in the part-partitioned dataset by number alone (no folder is pruned)."""
+    path = new_dir(spark, "number_by_part")
+    numbers = _numbers(spark, folder)
+    write_partitioned(numbers, path, ["part"])
+    return read_partitioned(spark, path, numbers.schema).where(F.col("number") == k)
+
+
 def number_bucketed_join(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> DataFrame:
     """Save both tables bucketed on number, then join them without a shuffle."""
     tag = new_dir(spark, "bucketed")

@@ -184,6 +184,15 @@ def trips_vendor_lookup(spark: SparkSession, folder: str, vendor: str = "VTS") -
     return data.where((F.col("vendor_name") == vendor) & F.expr(NO_PASSENGERS))
 
 
+def trips_vendor_lookup_unpartitioned(spark: SparkSession, folder: str, vendor: str = "VTS", n: int = 8) -> DataFrame:
+    """The same lookup on a copy shuffled into ``n`` files without vendor folders (scans every file)."""
+    trips = read_trips(spark, folder)
+    path = new_dir(spark, "trips_repartitioned")
+    layout.write_repartitioned(trips, path, n)
+    data = spark.read.schema(trips.schema).parquet(path)
+    return data.where((F.col("vendor_name") == vendor) & F.expr(NO_PASSENGERS))
+
+
 def trips_layout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, files and bytes per vendor folder of the vendor-partitioned dataset."""
     path, trips = write_by_vendor(spark, folder)
