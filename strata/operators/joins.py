@@ -59,8 +59,10 @@ def lookup_join(
     if not is_small:
         return keyed.join(small, cond, how).drop("_k")
     pairs = keyed.join(side, cond, "inner" if how == "right" else "left").drop("_k")
-    big_keys = keyed.where(F.col("_k").isNotNull()).select("_k").distinct()
-    lonely = small.join(big_keys, small[small_key] == big_keys["_k"], "left_anti")
+    # Keys of the large side that exist in the lookup: at most the lookup's size.
+    lookup_keys = F.broadcast(small.select(F.col(small_key).alias("_k")))
+    matched = keyed.select("_k").join(lookup_keys, "_k", "left_semi").distinct()
+    lonely = small.join(F.broadcast(matched), small[small_key] == matched["_k"], "left_anti")
     big_nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in big.schema.fields]
     lonely = lonely.select(*big_nulls, *[lonely[c] for c in small.columns])
     return pairs.unionByName(lonely)

@@ -29,14 +29,20 @@ def write_sorted_within_files(df: DataFrame, path: str, cols: list[str]) -> None
     df.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in cols]).write.mode("errorifexists").parquet(path)
 
 
+def _row_hash(df: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def write_range_clustered(df: DataFrame, path: str, col: str, n: int) -> None:
     """Range-partition on ``col`` into ``n`` files, each sorted, so file key ranges do not overlap.
 
-    Equal keys always fall in the same range, so a boundary value is never
-    split across two files except as a shared end point.
+    A hash of the whole row breaks ties, so a key value holding many rows
+    may be split over neighbouring files (sharing only that boundary value)
+    instead of landing in one oversized file.
     """
     key = F.col(col).asc_nulls_first()
-    df.repartitionByRange(n, key).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+    clustered = df.repartitionByRange(n, key, _row_hash(df)).sortWithinPartitions(key)
+    clustered.write.mode("errorifexists").parquet(path)
 
 
 def _scaled(c: Column, lo: Column, hi: Column, bits: int) -> Column:
@@ -71,7 +77,7 @@ def write_zordered(df: DataFrame, path: str, cols: list[str], n: int) -> None:
     ]
     z = zorder_value([F.col(c).cast("double") for c in cols], bounds)
     keyed = df.withColumn("_z", z)
-    ordered = keyed.repartitionByRange(n, F.col("_z").asc_nulls_first()).sortWithinPartitions("_z")
+    ordered = keyed.repartitionByRange(n, F.col("_z").asc_nulls_first(), _row_hash(df)).sortWithinPartitions("_z")
     ordered.drop("_z").write.mode("errorifexists").parquet(path)
 
 

@@ -26,13 +26,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, by: list[str], mode: str = "overwrite", tasks: int | None = None
+) -> None:
     """One folder per value of ``by`` (NULL goes to the default partition folder).
 
-    Rows are clustered by the partition columns first, so each task writes
-    few partition folders instead of one small file per folder it touches.
+    Rows are range-partitioned on the partition columns plus a hash of the
+    whole row before writing: each task then covers one or a few partition
+    values, so folders get few files, and a value holding a third of the
+    rows is still spread over a third of the tasks instead of one.
     """
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(path)
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    clustered = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], spread)
+    clustered.write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
