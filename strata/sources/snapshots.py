@@ -5,15 +5,15 @@ A table at ``root`` keeps:
 * ``data/snapshot_write=<id>/[<partition folders>/]*.parquet`` -- data files,
   never modified once written;
 * ``_manifest/version=N/`` -- the data files (path, bytes) making up version N;
-* ``_history/version=N/`` -- one row describing version N.
+* ``_history/<N>.json`` -- a small entry describing version N.
 
 A change rewrites only the files holding affected rows: a delete or update
 first finds, with a pushed-down filter, which files contain matching rows,
 rewrites just those, and the new manifest is the old one minus those files
 plus the rewritten ones.  A restore writes no data at all: it commits a
-manifest equal to an old version's.  The history row is written last and
-with ``errorifexists``, so a write that fails earlier stays invisible and two
-writers cannot both commit the same version.
+manifest equal to an old version's.  The history entry is created last, and
+only if no entry for that version exists yet, so a write that fails earlier
+stays invisible and two writers cannot both commit the same version.
 
 Reading a version lists its manifest on the driver (as any file-based table
 does when planning a scan); no row data passes through the driver.
@@ -33,53 +33,67 @@ from pyspark.sql.types import StringType, StructField, StructType
 from strata.operators.changes import matches, update_where
 from strata.operators.dedupe import latest_per_key
 from strata.operators.joins import maybe_broadcast
-from strata.workspace import path_exists
+from strata.workspace import _fs_and_path, create_text_file, path_exists, read_text_file
 
 WRITE_COL = "snapshot_write"
 FILE_COL = "_file"
 
 HISTORY_SCHEMA = (
-    "operation string, parameters string, row_count bigint, affected_rows bigint, "
+    "version bigint, operation string, parameters string, row_count bigint, affected_rows bigint, "
     "metrics string, committed_at timestamp, table_schema string, partition_by string"
 )
+HISTORY_FIELDS = [part.split()[0] for part in HISTORY_SCHEMA.split(", ")]
+TIME_FORMAT = "%Y-%m-%dT%H:%M:%S.%f"
 
 
 class VersionError(ValueError):
     """Raised for an unknown version or a table that does not exist."""
 
 
+class ConcurrentCommitError(RuntimeError):
+    """Another writer committed the same version first."""
+
+
 def _history_path(root: str) -> str:
     return f"{root}/_history"
 
 
+def _entry_path(root: str, version: int) -> str:
+    return f"{_history_path(root)}/{version:020d}.json"
+
+
 def _manifest_path(root: str, version: int | None = None) -> str:
     base = f"{root}/_manifest"
     return base if version is None else f"{base}/version={version}"
 
 
+def _state(spark: SparkSession, root: str) -> dict:
+    """All history entries by version (empty for a new table).
+
+    Entries are tiny JSON files, one per version, read on the driver like
+    any table log; no row data is involved.
+    """
+    fs, jpath = _fs_and_path(spark, _history_path(root))
+    if not fs.exists(jpath):
+        return {}
+    state = {}
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if not name.endswith(".json"):
+            continue
+        entry = json.loads(read_text_file(spark, status.getPath().toString()))
+        entry["committed_at"] = datetime.strptime(entry["committed_at"], TIME_FORMAT)
+        state[int(entry["version"])] = entry
+    return state
+
+
 def history(spark: SparkSession, root: str) -> DataFrame:
     """All committed versions: version, operation, parameters, row_count, affected_rows, metrics, committed_at."""
-    if not path_exists(spark, _history_path(root)):
+    state = _state(spark, root)
+    if not state:
         raise VersionError(f"no versioned table at {root}")
-    h = spark.read.parquet(_history_path(root))
-    return h.select(
-        F.col("version").cast("bigint").alias("version"),
-        "operation",
-        "parameters",
-        "row_count",
-        "affected_rows",
-        "metrics",
-        "committed_at",
-        "table_schema",
-        "partition_by",
-    )
-
-
-def _state(spark: SparkSession, root: str) -> dict:
-    """All history rows by version, read in one small job (empty for a new table)."""
-    if not path_exists(spark, _history_path(root)):
-        return {}
-    return {int(r["version"]): r for r in history(spark, root).collect()}
+    rows = [tuple(state[v][f] for f in HISTORY_FIELDS) for v in sorted(state)]
+    return spark.createDataFrame(rows, HISTORY_SCHEMA)
 
 
 def _pick(state: dict, root: str, version: int | None):
@@ -177,22 +191,19 @@ def _commit(
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     if previous is not None and previous["committed_at"] is not None and previous["committed_at"] > now:
         now = previous["committed_at"]
-    entry = spark.createDataFrame(
-        [
-            (
-                operation,
-                json.dumps(parameters, sort_keys=True),
-                int(row_count),
-                int(affected_rows),
-                json.dumps(metrics or {}, sort_keys=True),
-                now,
-                schema.json(),
-                json.dumps(partition_by),
-            )
-        ],
-        HISTORY_SCHEMA,
-    )
-    entry.coalesce(1).write.mode("errorifexists").parquet(f"{_history_path(root)}/version={version}")
+    entry = {
+        "version": int(version),
+        "operation": operation,
+        "parameters": json.dumps(parameters, sort_keys=True),
+        "row_count": int(row_count),
+        "affected_rows": int(affected_rows),
+        "metrics": json.dumps(metrics or {}, sort_keys=True),
+        "committed_at": now.strftime(TIME_FORMAT),
+        "table_schema": schema.json(),
+        "partition_by": json.dumps(partition_by),
+    }
+    if not create_text_file(spark, _entry_path(root, version), json.dumps(entry)):
+        raise ConcurrentCommitError(f"version {version} of {root} was committed by another writer")
     return version
 
 

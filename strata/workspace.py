@@ -88,6 +88,22 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a new small text file; returns False (writing nothing) if it already exists."""
+    fs, jpath = _fs_and_path(spark, path)
+    try:
+        out = fs.create(jpath, False)
+    except Exception as err:
+        if fs.exists(jpath):
+            return False
+        raise err
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by :func:`write_text_file`, or None when absent."""
     fs, jpath = _fs_and_path(spark, path)
