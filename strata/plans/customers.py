@@ -8,7 +8,6 @@ lines of the landing files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.functions.quality import CUSTOMER_RULES, all_rules_pass, rule_failure_counts
 from strata.operators import customers as gold
@@ -16,7 +15,7 @@ from strata.operators.dedupe import dedupe_rows
 from strata.operators.profiling import null_and_empty_counts
 from strata.sources.files import read_named, table_path
 from strata.sources.landing import append_landing_files, landing_summary, read_landing_records
-from strata.streaming.silver import SILVER_COLUMNS, read_silver, run_silver, silver_rows
+from strata.streaming.silver import read_silver, run_silver, silver_rows
 from strata.workspace import new_dir
 
 FEED_COLUMNS = [

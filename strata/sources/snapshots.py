@@ -22,7 +22,6 @@ does when planning a scan); no row data passes through the driver.
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from datetime import datetime, timezone
 
@@ -33,7 +32,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from strata.operators.changes import matches, update_where
 from strata.operators.dedupe import latest_per_key
 from strata.operators.joins import maybe_broadcast
-from strata.workspace import _fs_and_path, create_text_file, path_exists, read_text_file
+from strata.workspace import fs_and_path, create_text_file, path_exists, read_text_file
 
 WRITE_COL = "snapshot_write"
 FILE_COL = "_file"
@@ -73,7 +72,7 @@ def _state(spark: SparkSession, root: str) -> dict:
     Entries are tiny JSON files, one per version, read on the driver like
     any table log; no row data is involved.
     """
-    fs, jpath = _fs_and_path(spark, _history_path(root))
+    fs, jpath = fs_and_path(spark, _history_path(root))
     if not fs.exists(jpath):
         return {}
     state = {}

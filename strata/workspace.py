@@ -48,7 +48,7 @@ def new_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -56,19 +56,19 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = fs_and_path(spark, path)
     return bool(fs.exists(jpath))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents if missing."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = fs_and_path(spark, path)
     fs.mkdirs(jpath)
 
 
 def has_visible_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds any file or folder whose name does not start with ``_`` or ``.``."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = fs_and_path(spark, path)
     if not fs.exists(jpath):
         return False
     for status in fs.listStatus(jpath):
@@ -80,7 +80,7 @@ def has_visible_files(spark: SparkSession, path: str) -> bool:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (pinned schemas, markers) through Hadoop's file system."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = fs_and_path(spark, path)
     out = fs.create(jpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -90,7 +90,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 def create_text_file(spark: SparkSession, path: str, text: str) -> bool:
     """Create a new small text file; returns False (writing nothing) if it already exists."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = fs_and_path(spark, path)
     try:
         out = fs.create(jpath, False)
     except Exception as err:
@@ -106,7 +106,7 @@ def create_text_file(spark: SparkSession, path: str, text: str) -> bool:
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by :func:`write_text_file`, or None when absent."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = fs_and_path(spark, path)
     if not fs.exists(jpath):
         return None
     stream = fs.open(jpath)
@@ -130,7 +130,7 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     The stream source lists folders; a single file is matched through a glob
     that names exactly that file.
     """
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = fs_and_path(spark, path)
     if not (fs.exists(jpath) and fs.getFileStatus(jpath).isFile()):
         return path
     head, _, last = path.rstrip("/").rpartition("/")

@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from strata.functions.numeric import round_half_away, whole_number_between
 from strata.functions.quality import CUSTOMER_RULES, expect_all_or_drop, rule_failure_counts
 from strata.functions.text import full_name, replace_dots, slice_text, text_to_whole_number
