@@ -77,6 +77,20 @@ FEED_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
     for c in FEED_COLUMNS
 )
 
+LATE_EVENTS_SQL = """
+WITH t AS (
+  SELECT CASE WHEN regexp_extract(source_file, 'batch=(\\d+)', 1) <> ''
+              THEN CAST(regexp_extract(source_file, 'batch=(\\d+)', 1) AS INTEGER) END AS batch,
+         CASE WHEN regexp_matches(operation_date, '^\\d{2}-\\d{2}-\\d{4} \\d{2}:\\d{2}:\\d{2}$')
+              THEN try_strptime(operation_date, '%m-%d-%Y %H:%M:%S') END AS t,
+         load_ts
+  FROM customer_feed),
+d AS (SELECT batch, t, (epoch(date_trunc('second', load_ts)) - epoch(t)) / 3600.0 AS delay FROM t)
+SELECT batch, count(*) AS events, count(*) FILTER (WHERE delay > 24) AS late_events,
+       count(*) FILTER (WHERE t IS NULL) AS unparsed_events, max(delay) AS max_delay_hours
+FROM d GROUP BY batch
+"""
+
 LANDING_CHECK_SQL = """
 WITH c AS (
   SELECT file_path,
@@ -140,6 +154,11 @@ def customer_events_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return gold.events_per_day(silver_rows(read_feed(spark, folder)))
 
 
+def customer_feed_late_events(spark: SparkSession, folder: str, late_after_hours: float = 24.0) -> DataFrame:
+    """Per landing batch: events, late events (event time over a day before load), unparsed times, worst delay."""
+    return gold.late_events_per_batch(read_feed(spark, folder), late_after_hours)
+
+
 def customer_feed_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """One copy of each exactly repeated feed row."""
     return dedupe_rows(read_feed(spark, folder))
