@@ -66,15 +66,19 @@ def zorder_value(cols: list[Column], bounds: list[tuple[Column, Column]], bits:
 def write_zordered(df: DataFrame, path: str, cols: list[str], n: int) -> None:
     """Cluster rows that are close on all ``cols`` into the same files (Z-order curve).
 
-    Column bounds come from one global aggregate; rows are then range
-    partitioned on the Z value into ``n`` files and sorted inside each.
+    Each column is scaled between its approximate 1st and 99th percentiles
+    (one global aggregate), so a few far-off values do not squeeze the bulk of
+    the data into a sliver of the curve; values outside are clamped.  Rows
+    are then range partitioned on the Z value into ``n`` files and sorted
+    inside each.
     """
-    bounds_row = df.agg(*[F.min(c).alias(f"lo_{i}") for i, c in enumerate(cols)],
-                        *[F.max(c).alias(f"hi_{i}") for i, c in enumerate(cols)]).collect()[0]
-    bounds = [
-        (F.lit(float(bounds_row[f"lo_{i}"] or 0.0)), F.lit(float(bounds_row[f"hi_{i}"] or 0.0)))
-        for i in range(len(cols))
-    ]
+    quantiles = df.agg(
+        *[F.percentile_approx(F.col(c).cast("double"), [0.01, 0.99], 10000).alias(f"q_{i}") for i, c in enumerate(cols)]
+    ).collect()[0]
+    bounds = []
+    for i in range(len(cols)):
+        lo, hi = quantiles[f"q_{i}"] or (0.0, 0.0)
+        bounds.append((F.lit(float(lo)), F.lit(float(hi))))
     z = zorder_value([F.col(c).cast("double") for c in cols], bounds)
     keyed = df.withColumn("_z", z)
     ordered = keyed.repartitionByRange(n, F.col("_z").asc_nulls_first(), _row_hash(df)).sortWithinPartitions("_z")
@@ -90,6 +94,18 @@ def file_stats(spark: SparkSession, path: str, cols: list[str] = ()) -> DataFram
     return df.groupBy(F.col("_metadata.file_path").alias("file")).agg(*aggs)
 
 
+def files_to_scan(stats: DataFrame, box: dict[str, tuple[float, float]]) -> DataFrame:
+    """Per-file stats with ``overlaps``: true when the file's min/max ranges meet the box on every column.
+
+    ``stats`` comes from :func:`file_stats` with the box columns; a file whose
+    range misses the box on any column can be skipped by a scan filtering on it.
+    """
+    cond = F.lit(True)
+    for col, (lo, hi) in box.items():
+        cond = cond & (F.col(f"max_{col}") >= F.lit(lo)) & (F.col(f"min_{col}") <= F.lit(hi))
+    return stats.withColumn("overlaps", F.coalesce(cond, F.lit(False)))
+
+
 def layout_report(spark: SparkSession, path: str, partition_col: str, schema=None) -> DataFrame:
     """Per partition value: ``row_count``, ``files`` and ``bytes`` of a partitioned dataset.
 

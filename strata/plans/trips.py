@@ -237,6 +237,38 @@ def trips_zorder_layout(spark: SparkSession, folder: str, n: int = 8) -> DataFra
     return stats.select("rows_in_file", "min_Start_Lon", "max_Start_Lon", "min_Start_Lat", "max_Start_Lat")
 
 
+def trips_zorder_skipping(spark: SparkSession, folder: str, n: int = 16, share: float = 0.2) -> DataFrame:
+    """Files a box query on start longitude and latitude must read, Z-ordered versus unordered layout.
+
+    The box spans the middle ``share`` of each coordinate's distribution
+    (approximate percentiles).  Per layout: files written, files whose
+    coordinate ranges meet the box, and rows inside the box (equal for both).
+    """
+    trips = read_trips(spark, folder)
+    cols = ["Start_Lon", "Start_Lat"]
+    lo_q, hi_q = 0.5 - share / 2, 0.5 + share / 2
+    q = trips.agg(*[F.percentile_approx(c, [lo_q, hi_q], 10000).alias(c) for c in cols]).collect()[0]
+    box = {c: (float(q[c][0]), float(q[c][1])) for c in cols}
+    inside = F.lit(True)
+    for c, (lo, hi) in box.items():
+        inside = inside & F.col(c).between(lo, hi)
+    results = []
+    for name, write in (
+        ("zorder", lambda p: layout.write_zordered(trips, p, cols, n)),
+        ("unordered", lambda p: layout.write_repartitioned(trips, p, n)),
+    ):
+        path = new_dir(spark, f"trips_{name}")
+        write(path)
+        stats = layout.files_to_scan(layout.file_stats(spark, path, cols), box)
+        per_layout = stats.agg(
+            F.count(F.lit(1)).cast("bigint").alias("files"),
+            F.count_if("overlaps").cast("bigint").alias("files_to_scan"),
+        )
+        rows = spark.read.parquet(path).where(inside).agg(F.count(F.lit(1)).cast("bigint").alias("rows_in_box"))
+        results.append(per_layout.crossJoin(rows).select(F.lit(name).alias("layout"), "*"))
+    return results[0].unionByName(results[1])
+
+
 def compact_trip_table(spark: SparkSession, root: str, target_bytes: int) -> DataFrame:
     """Compact a versioned, vendor-partitioned trip table and read the new version back."""
     snap.compact(spark, root, target_bytes)
