@@ -16,6 +16,7 @@ JOBS = [
     trips.trips_mark_no_passengers, trips.trips_vendor_partitioned_write, trips.trips_vendor_lookup,
     trips.trips_repartitioned_write, trips.trips_coalesced_write, trips.trips_layout_report,
     trips.trips_zorder_layout, trips.trips_range_clustered_write, trips.trips_sorted_within_files,
+    trips.trips_zorder_skipping, trips.trips_vendor_lookup_unpartitioned, customers.customer_feed_late_events,
     numbers.number_snapshot_create, numbers.number_point_lookup, numbers.number_history, numbers.number_upsert,
     numbers.number_expired_versions, numbers.number_part_summary, numbers.number_bucketed_join,
     staff.staff_dept_inner, staff.staff_dept_full, staff.staff_dept_anti, staff.staff_dept_saved_join,
