@@ -61,9 +61,9 @@ def _entry_path(root: str, version: int) -> str:
     return f"{_history_path(root)}/{version:020d}.json"
 
 
-def _manifest_path(root: str, version: int | None = None) -> str:
-    base = f"{root}/_manifest"
-    return base if version is None else f"{base}/version={version}"
+def _new_manifest_path(root: str, version: int) -> str:
+    """A fresh manifest folder: concurrent writers of one version never overwrite each other's."""
+    return f"{root}/_manifest/v{version:020d}-{uuid.uuid4().hex}"
 
 
 def _state(spark: SparkSession, root: str) -> dict:
@@ -113,8 +113,9 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return max(state) if state else None
 
 
-def _manifest(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(_manifest_path(root, version)).select("path", "bytes")
+def _manifest(spark: SparkSession, entry) -> DataFrame:
+    """The data files (path, bytes) of the version described by history ``entry``."""
+    return spark.read.parquet(entry["manifest"]).select("path", "bytes")
 
 
 def _read_files(spark: SparkSession, root: str, paths: list[str], schema: StructType, partition_by: list[str]) -> DataFrame:
@@ -141,7 +142,7 @@ def read_version(spark: SparkSession, root: str, version: int | None = None, wit
 
 def _read_row(spark: SparkSession, root: str, row, with_file: bool) -> DataFrame:
     schema, partition_by = _table_meta(row)
-    paths = [r["path"] for r in _manifest(spark, root, int(row["version"])).collect()]
+    paths = [r["path"] for r in _manifest(spark, row).collect()]
     df = _read_files(spark, root, paths, schema, partition_by)
     return df if with_file else df.drop(FILE_COL)
 
@@ -185,8 +186,9 @@ def _commit(
     metrics: dict | None = None,
     previous=None,
 ) -> int:
-    """Write the manifest, then the history row that makes ``version`` visible."""
-    manifest.select("path", "bytes").write.mode("overwrite").parquet(_manifest_path(root, version))
+    """Write the manifest, then the history entry that makes ``version`` visible."""
+    manifest_path = _new_manifest_path(root, version)
+    manifest.select("path", "bytes", F.lit(int(version)).cast("bigint").alias("version")).write.parquet(manifest_path)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     if previous is not None and previous["committed_at"] is not None and previous["committed_at"] > now:
         now = previous["committed_at"]
@@ -200,6 +202,7 @@ def _commit(
         "committed_at": now.strftime(TIME_FORMAT),
         "table_schema": schema.json(),
         "partition_by": json.dumps(partition_by),
+        "manifest": manifest_path,
     }
     if not create_text_file(spark, _entry_path(root, version), json.dumps(entry)):
         raise ConcurrentCommitError(f"version {version} of {root} was committed by another writer")
@@ -237,7 +240,7 @@ def write_version(
         written = spark.read.parquet(folder).count() if path_exists(spark, folder) else 0
     new_files = _list_files(spark, folder)
     if previous is not None and mode == "append":
-        manifest = _manifest(spark, root, version - 1).unionByName(new_files)
+        manifest = _manifest(spark, previous).unionByName(new_files)
         row_count = int(previous["row_count"]) + written
     else:
         manifest = new_files
@@ -279,7 +282,7 @@ def _rewrite(
         if extra_rows is not None:
             out = out.unionByName(extra_rows)
         folder = _write_files(out.select(*[f.name for f in schema.fields]), root, partition_by)
-    old = _manifest(spark, root, int(row["version"]))
+    old = _manifest(spark, row)
     gone = spark.createDataFrame([(p,) for p in paths], "path string")
     manifest = old.join(gone, "path", "left_anti")
     if folder is not None:
@@ -360,7 +363,7 @@ def restore_version(spark: SparkSession, root: str, version: int) -> int:
     src = _pick(state, root, version)
     latest = _pick(state, root, None)
     schema, partition_by = _table_meta(src)
-    manifest = _manifest(spark, root, version)
+    manifest = _manifest(spark, src)
     rows = int(src["row_count"])
     return _commit(
         spark, root, int(latest["version"]) + 1, manifest, "RESTORE", {"version": version}, rows, rows,
@@ -388,7 +391,7 @@ def compact(spark: SparkSession, root: str, target_bytes: int) -> int:
     row = _version_row(spark, root, None)
     schema, partition_by = _table_meta(row)
     current = _read_row(spark, root, row, with_file=True)
-    files = _manifest(spark, root, int(row["version"])).withColumnRenamed("path", FILE_COL)
+    files = _manifest(spark, row).withColumnRenamed("path", FILE_COL)
     per_file = current.groupBy(*partition_by, FILE_COL).agg(F.count(F.lit(1)).alias("_n"))
     per_file = per_file.join(files, FILE_COL, "inner")
     parts = per_file.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_files"), F.sum("bytes").alias("_bytes"))
@@ -432,6 +435,9 @@ def expired_files(spark: SparkSession, root: str, retain_hours: float, now: date
     deleted.
     """
     now = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    state = _state(spark, root)
+    if not state:
+        raise VersionError(f"no versioned table at {root}")
     h = history(spark, root).select("version", "committed_at")
     cutoff = F.lit(now) - F.expr(f"make_dt_interval(0, 0, 0, {float(retain_hours) * 3600.0})")
     # Commit times never decrease, so the next version is the earliest newer one.
@@ -443,7 +449,8 @@ def expired_files(spark: SparkSession, root: str, retain_hours: float, now: date
         .select("version")
         .withColumn("_expired", F.lit(True))
     )
-    manifests = spark.read.parquet(_manifest_path(root)).select(
+    # Only manifests of committed versions count; those of failed writes are ignored.
+    manifests = spark.read.parquet(*[entry["manifest"] for entry in state.values()]).select(
         F.col("version").cast("bigint").alias("version"), "path", "bytes"
     )
     tagged = manifests.join(F.broadcast(expired), "version", "left").withColumn(

@@ -96,3 +96,22 @@ def test_compaction_reduces_files(spark, scratch):
     assert set(after) == set(before) and all(after[g] <= 2 and after[g] <= before[g] for g in after)
     assert _sorted(snap.read_version(spark, root)) == _sorted(df.select("id", "g", "s"))
     assert _sorted(snap.read_version(spark, root, 0)) == _sorted(df.select("id", "g", "s"))
+
+
+def test_uncommitted_write_is_invisible_and_versions_are_not_overwritten(spark, scratch):
+    root = f"{scratch}/commits"
+    base = _numbers(spark, 20)
+    snap.write_version(base, root, partition_by=["part"])
+    # Files and a manifest written without a history entry (a write that failed
+    # before committing) change nothing that readers see.
+    orphan = snap._write_files(base.limit(3), root, ["part"])
+    assert snap.latest_version(spark, root) == 0
+    assert _sorted(snap.read_version(spark, root)) == _sorted(base)
+    state = snap._state(spark, root)
+    with pytest.raises(snap.ConcurrentCommitError):
+        snap._commit(
+            spark, root, 0, snap._list_files(spark, orphan), "WRITE", {}, 3, 3,
+            base.schema, ["part"], previous=state[0],
+        )
+    assert _sorted(snap.read_version(spark, root)) == _sorted(base)
+    assert snap.history(spark, root).count() == 1
