@@ -85,15 +85,22 @@ def save_bucketed(
     buckets: int,
     path: str,
     sort_by: list[str] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Save ``df`` as an external catalog table hash-bucketed on ``key`` and sorted within buckets.
+    """Save ``df`` as an external catalog table hash-bucketed on ``key`` and sorted within its files.
 
-    Rows are first hash-partitioned on the key into ``buckets`` tasks, which
-    uses the same hash as bucketing, so each bucket is written as one file.
+    Rows are range-partitioned on (bucket id, hash of the row) before the
+    write, so each task writes one or a few buckets and a bucket holding a
+    large share of the rows is written by several tasks as several sorted
+    files, instead of by one task.  The bucket id is the same hash that
+    bucketing uses.
     """
     sort_by = sort_by or [key]
+    n = tasks or max(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bucket_id = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
     (
-        df.repartition(buckets, key)
+        df.repartitionByRange(n, bucket_id, spread)
         .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(*sort_by)

@@ -63,3 +63,17 @@ def test_bucketed_join_has_no_exchange(spark, scratch):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "Exchange" not in plan and "SortMergeJoin" in plan
     assert joined.count() == len([k for k in range(0, 1000) if k % 3 == 0])
+
+
+def test_hot_bucket_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v")
+    )
+    table = save_bucketed(rows, "bucket_test_hot", "k", 4, f"{scratch}/hot", tasks=8)
+    files = table.select(
+        F.col("_metadata.file_path").alias("f"), F.pmod(F.hash("k"), F.lit(4)).alias("b"), "k"
+    ).groupBy("f").agg(F.countDistinct("b").alias("buckets"), F.count("k").alias("n"))
+    stats = files.collect()
+    assert all(r.buckets == 1 for r in stats)
+    hot = spark.read.parquet(f"{scratch}/hot").where("k = 7").select(F.col("_metadata.file_path")).distinct().count()
+    assert hot > 1 and table.count() == 4000
