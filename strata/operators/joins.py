@@ -89,18 +89,22 @@ def save_bucketed(
 ) -> DataFrame:
     """Save ``df`` as an external catalog table hash-bucketed on ``key`` and sorted within its files.
 
-    Rows are range-partitioned on (bucket id, hash of the row) before the
-    write, so each task writes one or a few buckets and a bucket holding a
-    large share of the rows is written by several tasks as several sorted
-    files, instead of by one task.  The bucket id is the same hash that
-    bucketing uses.
+    Rows are grouped by bucket id (the same hash that bucketing uses) before
+    the write, so each task writes one or a few buckets.  By default this is
+    a rebalance: adaptive execution merges small tasks and splits a bucket
+    holding a large share of the rows over several tasks, which then write
+    it as several sorted files.  With ``tasks``, rows are range-partitioned
+    on (bucket id, hash of the row) into exactly that many tasks.
     """
     sort_by = sort_by or [key]
-    n = tasks or max(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bucket_id = F.pmod(F.hash(F.col(key)), F.lit(buckets))
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    if tasks is None:
+        grouped = df.withColumn("_bucket", bucket_id).hint("rebalance", "_bucket").drop("_bucket")
+    else:
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        grouped = df.repartitionByRange(tasks, bucket_id, spread)
     (
-        df.repartitionByRange(n, bucket_id, spread)
+        grouped
         .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(*sort_by)

@@ -31,14 +31,18 @@ def write_partitioned(
 ) -> None:
     """One folder per value of ``by`` (NULL goes to the default partition folder).
 
-    Rows are range-partitioned on the partition columns plus a hash of the
-    whole row before writing: each task then covers one or a few partition
-    values, so folders get few files, and a value holding a third of the
-    rows is still spread over a third of the tasks instead of one.
+    Rows are grouped by the partition columns before writing, so each task
+    writes few folders and folders get few files.  By default this is a
+    rebalance: adaptive execution sizes the tasks from the data, merging small
+    ones and splitting a value that holds a large share of the rows over
+    several tasks.  With ``tasks``, rows are range-partitioned on the
+    partition columns plus a hash of the whole row into exactly that many.
     """
-    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    clustered = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], spread)
+    if tasks is None:
+        clustered = df.hint("rebalance", *by)
+    else:
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        clustered = df.repartitionByRange(tasks, *[F.col(c).asc_nulls_first() for c in by], spread)
     clustered.write.mode(mode).partitionBy(*by).parquet(path)
 
 
