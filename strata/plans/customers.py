@@ -56,6 +56,11 @@ FROM ({SILVER_SQL}) s GROUP BY ALL
 
 FEED_DEDUPE_SQL = "SELECT DISTINCT * FROM customer_feed"
 
+FEED_WITHOUT_SOURCE_SQL = """
+SELECT id, firstname, lastname, email, address, operation, operation_date, load_ts, _rescued_data
+FROM customer_feed
+"""
+
 CURRENT_STATE_SQL = """
 WITH valid AS (
   SELECT *, CASE WHEN regexp_matches(operation_date, '^\\d{2}-\\d{2}-\\d{4} \\d{2}:\\d{2}:\\d{2}$')

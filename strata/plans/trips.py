@@ -50,6 +50,20 @@ FROM (SELECT *, count(*) AS c FROM taxi_trips GROUP BY ALL) GROUP BY vendor_name
 """
 
 TRIPS_DEDUPE_SQL = "SELECT DISTINCT * FROM taxi_trips"
+TRIPS_ONE_FILE_SQL = "SELECT count(*) AS rows_in_file FROM taxi_trips"
+# DuckDB rounds the binary double; round its shortest decimal text instead, halves away from zero.
+_DUCK_ROUND = "CAST(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE)"
+TRIPS_CLEAN_SQL = f"""
+SELECT DISTINCT vendor_name,
+       {_DUCK_TS.format(c='Trip_Pickup_DateTime')} AS Trip_Pickup_DateTime,
+       {_DUCK_TS.format(c='Trip_Dropoff_DateTime')} AS Trip_Dropoff_DateTime,
+       CAST(Passenger_Count AS INTEGER) AS Passenger_Count, Trip_Distance,
+       {_DUCK_ROUND.format(c='Start_Lon')} AS Start_Lon, {_DUCK_ROUND.format(c='Start_Lat')} AS Start_Lat, Rate_Code, store_and_forward,
+       {_DUCK_ROUND.format(c='End_Lon')} AS End_Lon, {_DUCK_ROUND.format(c='End_Lat')} AS End_Lat, lower(Payment_Type) AS Payment_Type,
+       Fare_Amt, surcharge, mta_tax, Tip_Amt, Tolls_Amt, Total_Amt
+FROM taxi_trips
+WHERE vendor_name IS NOT NULL AND Passenger_Count = floor(Passenger_Count) AND Passenger_Count BETWEEN 1 AND 10
+"""
 TRIPS_TABLE_SQL = "SELECT * FROM taxi_trips"
 TRIPS_DELETE_NO_PASSENGERS_SQL = "SELECT * FROM taxi_trips WHERE NOT coalesce(Passenger_Count = 0, false)"
 TRIPS_MARK_NO_PASSENGERS_SQL = """
