@@ -4,8 +4,9 @@ A table at ``root`` keeps:
 
 * ``data/snapshot_write=<id>/[<partition folders>/]*.parquet`` -- data files,
   never modified once written;
-* ``_manifest/version=N/`` -- the data files (path, bytes) making up version N;
-* ``_history/<N>.json`` -- a small entry describing version N.
+* ``_manifest/v<N>-<id>/`` -- the data files (path, bytes) making up version N;
+* ``_history/<N>.json`` -- a small entry describing version N and naming its
+  manifest.
 
 A change rewrites only the files holding affected rows: a delete or update
 first finds, with a pushed-down filter, which files contain matching rows,
