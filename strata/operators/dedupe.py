@@ -16,16 +16,24 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the smallest ``order_col`` (ties by all columns).
+    """One row per key: the row with the smallest non-NULL ``order_col`` (ties by all columns).
 
-    Uses ``min`` over a struct led by ``order_col`` instead of a window, so the
-    choice is a partial aggregate: a hot key is reduced on the map side and
-    never gathered whole into one task.
+    The smallest value per key comes from a hash aggregate (partial on the
+    map side, so a hot key is reduced before the shuffle); rows holding it
+    are joined back (the per-key table is small enough for adaptive
+    execution to broadcast, or the join's skew handling splits a hot key);
+    only the few tied candidates per key are then compared whole.
     """
     others = [c for c in df.columns if c not in keys and c != order_col]
-    packed = F.struct(F.col(order_col), *[F.col(c) for c in others]).alias("_best")
-    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*[F.col(c) for c in keys], "_best.*").select(*df.columns)
+    best = df.groupBy(*keys).agg(F.min(order_col).alias("_best"))
+    best = best.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_best")
+    cond = F.col(order_col).eqNullSafe(F.col("_best"))
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    candidates = df.join(best, cond, "inner").select(*df.columns)
+    packed = F.struct(F.col(order_col), *[F.col(c) for c in others])
+    chosen = candidates.groupBy(*keys).agg(F.min(packed).alias("_best"))
+    return chosen.select(*[F.col(c) for c in keys], "_best.*").select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
