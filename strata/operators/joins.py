@@ -105,7 +105,7 @@ def save_bucketed(
         grouped = df.repartitionByRange(tasks, bucket_id, spread)
     (
         grouped
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .bucketBy(buckets, key)
         .sortBy(*sort_by)
         .option("path", path)

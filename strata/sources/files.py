@@ -22,12 +22,12 @@ def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: list[str], mode: str = "overwrite", tasks: int | None = None
+    df: DataFrame, path: str, by: list[str], mode: str = "errorifexists", tasks: int | None = None
 ) -> None:
     """One folder per value of ``by`` (NULL goes to the default partition folder).
 
@@ -74,7 +74,7 @@ CSV_OPTIONS = {
 CSV_READ_NULL = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV files with a header row; see ``CSV_OPTIONS``."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
@@ -96,7 +96,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.json(path)
 
 
-def save_table(df: DataFrame, table: str, path: str, mode: str = "overwrite") -> DataFrame:
+def save_table(df: DataFrame, table: str, path: str, mode: str = "errorifexists") -> DataFrame:
     """Save ``df`` as an external catalog table stored at ``path`` and return it read back by name."""
     df.write.mode(mode).option("path", path).saveAsTable(table)
     return df.sparkSession.table(table)

@@ -78,16 +78,6 @@ def has_visible_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (pinned schemas, markers) through Hadoop's file system."""
-    fs, jpath = fs_and_path(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def create_text_file(spark: SparkSession, path: str, text: str) -> bool:
     """Create a new small text file; returns False (writing nothing) if it already exists."""
     fs, jpath = fs_and_path(spark, path)
@@ -105,7 +95,7 @@ def create_text_file(spark: SparkSession, path: str, text: str) -> bool:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file written by :func:`write_text_file`, or None when absent."""
+    """Read a small text file written by :func:`create_text_file`, or None when absent."""
     fs, jpath = fs_and_path(spark, path)
     if not fs.exists(jpath):
         return None
