@@ -19,7 +19,8 @@ def _rows(n=3000, seed=7):
 def test_rank_within_matches_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, g string, v double")
-    got = {r.id: r.rank for r in rank_within(df, ["g"], "v", descending=True).collect()}
+    got = {r.id: r.rank for r in rank_within(df, ["g"], "v", descending=True, partitions=7).collect()}
+    assert got == {r.id: r.rank for r in rank_within(df, ["g"], "v", descending=True).collect()}
     for i, g, v in rows:
         same = [x for (_, gg, x) in rows if gg == g]
         if v is None:
@@ -33,7 +34,7 @@ def test_rank_within_matches_brute_force(spark):
 def test_sequential_ids(spark):
     rows = [(i, (i * 7919) % 1000, None if i % 50 == 0 else f"t{i % 13}") for i in range(2000)]
     df = spark.createDataFrame(rows, "id long, k long, t string")
-    got = sequential_ids(df, ["t", "k", "id"]).collect()
+    got = sequential_ids(df, ["t", "k", "id"], partitions=6).collect()
     order = sorted(rows, key=lambda r: ((r[2] is not None), r[2] or "", r[1], r[0]))
     expected = {r[0]: pos + 1 for pos, r in enumerate(order)}
     assert {r.id: r.row_id for r in got} == expected
