@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, fingerprints, packing, sharding, token_files
+from strata.llm import decontamination, fingerprints, packing, quality, sharding, token_files, toxicity
 from strata.llm.tables import LEAST
 
 #: The shards that documents are dealt to, and the one whose loss the report shows.
@@ -30,6 +30,30 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return read.select(F.nullif("order", F.lit(LEAST)).alias("doc_id"), "start", "n_tokens", "ids_crc32")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold by its id, for holding labelled rows back."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def _with_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    labels = _table(spark, folder, "labels").select("doc_id", label).filter(F.col(label).isNotNull())
+    return _table(spark, folder).select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic; labels of fold 0 of 5 are held back from training."""
+    model = toxicity.fit_toxicity(_with_labels(spark, folder, "toxic").filter(_fold(5) != 0))
+    scored = toxicity.score_toxicity(_table(spark, folder), model, keep=["doc_id"])
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being of good quality; labels of fold 1 of 3 are held back from training."""
+    model = quality.fit_quality(_with_labels(spark, folder, "quality").filter(_fold(3) != 1))
+    scored = quality.score_quality(_table(spark, folder), model, keep=["doc_id"])
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard, and the shard it has once one of the shards is lost."""
     placed = sharding.place(_table(spark, folder).select("doc_id"), ["doc_id"], SHARDS)
