@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, fingerprints, packing, quality, sharding, token_files, toxicity
+from strata.llm import decontamination, fingerprints, language, packing, quality, sharding, token_files, toxicity
 from strata.llm.tables import LEAST
 
 #: The shards that documents are dealt to, and the one whose loss the report shows.
@@ -40,6 +40,14 @@ def _with_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
     return _table(spark, folder).select("doc_id", "text").join(labels, "doc_id")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; fold 0 of 5 is held back from training."""
+    docs = _table(spark, folder).select("doc_id", "text", "lang")
+    models = language.fit_languages(docs.filter(_fold(5) != 0).select("text", "lang"))
+    found = language.identify_languages(docs.select("doc_id", "text"), models, keep=["doc_id"])
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "accepted")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being toxic; labels of fold 0 of 5 are held back from training."""
     model = toxicity.fit_toxicity(_with_labels(spark, folder, "toxic").filter(_fold(5) != 0))
