@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, fingerprints, language, packing, quality, sharding, token_files, toxicity
+from strata.llm import decontamination, fingerprints, language, packing, quality, secret_scan, sharding, token_files, toxicity
 from strata.llm.tables import LEAST
 
 #: The shards that documents are dealt to, and the one whose loss the report shows.
@@ -48,6 +48,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: how many of each known form, and where all of them are."""
+    docs = _table(spark, folder).select("doc_id", "text")
+    ratios = secret_scan.fit_models(secret_scan.labelled_samples(secret_scan.sample_documents(docs)))
+    found = secret_scan.find_secrets(docs, ratios)
+    ranks = F.transform("known", lambda s: s["rank"])
+    counts = [F.size(F.filter(ranks, lambda r: r == rank)).cast("bigint").alias(f"n_{kind}") for rank, kind in enumerate(secret_scan.KINDS[:3])]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.span_list("known"), 256).alias("base_sha256"), secret_scan.span_list("secrets").alias("spans"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being toxic; labels of fold 0 of 5 are held back from training."""
     model = toxicity.fit_toxicity(_with_labels(spark, folder, "toxic").filter(_fold(5) != 0))
