@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, fingerprints, language, packing, quality, secret_scan, sharding, token_files, toxicity
+from strata.llm import decontamination, fingerprints, language, packing, quality, secret_scan, sharding, similarity, token_files, toxicity
 from strata.llm.tables import LEAST
 
 #: The shards that documents are dealt to, and the one whose loss the report shows.
@@ -88,3 +88,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_passages(_table(spark, folder), _table(spark, folder, "benchmark"), keep=["doc_id"])
     digest = F.sha2(F.array_join("items", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies: documents sharing 75 % of their five-word shingles, directly or through others."""
+    return similarity.link_documents(_table(spark, folder))

@@ -217,10 +217,10 @@ def fit_classifier(texts: pa.Array, labels: np.ndarray, shares: tuple[float, flo
     """Train on four fifths of some labelled texts, and turn scores into probabilities on the rest.
 
     ``shares`` are the shares of labels 0 and 1 among all texts, which a sample may not keep.  Without texts of both labels every
-    text scores the share of label 1.
+    text scores the share of label 1, or 0.5 without any.
     """
     if len(set(labels.tolist())) < 2:
-        chance = min(max(shares[1], 1e-6), 1 - 1e-6)
+        chance = min(max(shares[1], 1e-6), 1 - 1e-6) if len(labels) else 0.5
         return Classifier(np.zeros(BUCKETS, np.float32), passage, searching, 0.0, float(np.log(chance / (1 - chance))))
     rest = np.arange(len(labels)) % 5 == 4
     if len(set(labels[rest].tolist())) < 2:
