@@ -4,7 +4,7 @@ A document's set holds its runs of five words (without ASCII white space, A-Z as
 Documents of one set count as one.  The join runs in four steps:
 
 1.  Linked sets have most shingles in common, so some of the first ones by hash, too.  Sets whose first shingles hardly occur in any
-    other set drop out after one shuffle of those; then all whose shingles as a whole are too rarely shared.
+    other set drop out after one shuffle of those; then those with too few shared shingles in all.
 2.  What is left is partitioned into groups of similar sets: those connected by equal minimum hashes, in blocks of bounded size.
 3.  The token-group matrix says which shingles each group holds.  A set looks up only so many of its rarest ones that one of them must
     lie in every group with a partner.
@@ -17,12 +17,12 @@ No link is lost.  Hashes have 63 bits.  Links inside a block leave it as a spann
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import lists, map_batches, mix, shingle_sets
@@ -35,6 +35,8 @@ PERCENT = 75
 EXTRA = 0.1
 MIN_HASHES = 3
 BLOCK_SETS = 1000
+#: Keys of eight bytes that may be sent to every task.
+SENT_KEYS = 1_000_000
 #: First shingles held by a task at once.
 HELD = 2_000_000
 _MANY = -1
@@ -79,48 +81,73 @@ def _owners(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     return tokens[begins], np.where(shared, _MANY, low), known, times
 
 
-def shared_first_shingles(docs: DataFrame, text: str) -> DataFrame:
-    """How many of its first shingles each set has in common with any other set: ``set_id``, ``n_shared`` (or more, never less)."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _dealt(parts: int, *groups: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    """One row for each part, with lists: the arrays of every group, dealt out by the first one's values."""
+    columns = []
+    for arrays in groups:
+        part = arrays[0] % parts
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(1, parts))
+        columns += [lists(np.split(a[order], cuts)) for a in arrays]
+    return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *columns], names=["part", *(f"c{i}" for i in range(len(columns)))])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """The lists of all of a part's rows, joined column by column."""
+    rows = [[c.flatten().to_numpy() for c in batch.columns[1:]] for batch in batches]
+    return [np.concatenate(c) for c in zip(*rows, strict=True)]
+
+
+def count_shared(rows: DataFrame, sets: Callable[[pa.RecordBatch], Iterator[np.ndarray]], whole: bool) -> DataFrame:
+    """How many shingles each set has in common with any other set: ``set_id``, ``n_shared`` (or more if a set comes twice, never less).
+
+    ``sets`` takes the shingles from a batch of rows.  All of them count if ``whole``, or else the first ones by hash.  Shingles
+    travel as lists, and a shingle that many sets of a task have goes out once.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, int]] = []
         size = 0
 
-        def flush() -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
             tokens, owners, known, times = _owners(np.concatenate([t for t, _ in held]), np.repeat([i for _, i in held], [len(t) for t, _ in held]))
-            part, own = tokens % parts, known % parts
-            order, order_own = np.argsort(part, kind="stable"), np.argsort(own, kind="stable")
-            cuts, cuts_own = np.searchsorted(part[order], np.arange(1, parts)), np.searchsorted(own[order_own], np.arange(1, parts))
-            columns = [np.split(a[o], c) for a, o, c in ((tokens, order, cuts), (owners, order, cuts), (known, order_own, cuts_own), (times, order_own, cuts_own))]
-            yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *map(lists, columns)], names=["part", "tokens", "owners", "known", "times"])
+            return _dealt(parts, (tokens, owners), (known, times))
 
         for batch in batches:
-            for tokens in shingle_sets(batch.column(0)):
+            for tokens in sets(batch):
                 if len(tokens):
-                    first = tokens[: _shown(len(tokens))]
+                    first = tokens if whole else tokens[: _shown(len(tokens))]
                     held.append((first, _set_id(tokens)))
                     size += len(first)
                     if size >= HELD:
-                        yield from flush()
+                        yield flush()
                         held, size = [], 0
         if held:
-            yield from flush()
+            yield flush()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [[c.flatten().to_numpy() for c in batch.columns[1:]] for batch in batches]
-        if rows:
-            tokens, owners, known, times = (np.concatenate(c) for c in zip(*rows, strict=True))
-            _, _, met, more = _owners(tokens, owners)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([known, met])), pa.array(np.concatenate([times, more]))], names=["set_id", "n_shared"])
+        if columns := _gathered(batches):
+            _, _, met, more = _owners(*columns[:2])
+            yield _dealt(parts, (np.concatenate([columns[2], met]), np.concatenate([columns[3], more])))
 
-    shown = map_batches(docs.select(F.col(f"`{text}`")), show, "part int, tokens array<bigint>, owners array<bigint>, known array<bigint>, times array<bigint>")
-    met = map_batches(shown.repartitionById(parts, "part"), meet, "set_id bigint, n_shared bigint")
-    return met.groupBy("set_id").agg(F.sum("n_shared").alias("n_shared"))
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if columns := _gathered(batches):
+            owners, where = np.unique(columns[0], return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.bincount(where, columns[1], len(owners)).astype(np.int64))], names=["set_id", "n_shared"])
+
+    shown = map_batches(rows, show, "part int, " + ", ".join(f"c{i} array<bigint>" for i in range(4)))
+    met = map_batches(shown.repartitionById(parts, "part"), meet, "part int, c0 array<bigint>, c1 array<bigint>")
+    return map_batches(met.repartitionById(parts, "part"), total, "set_id bigint, n_shared bigint")
+
+
+def _picked(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose whole number ``on`` is among the keys; few keys go to every task, and the rows stay where they are."""
+    return rows.join(F.broadcast(keys) if keys.limit(SENT_KEYS + 1).count() <= SENT_KEYS else keys, on, "left_semi")
 
 
 def _sets_of(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
-    """One row for each wanted set (``key``, ``set_id``): ``set_id``, ``n``, ``tokens`` and some minimum hashes."""
+    """The sets of some documents, given by ``key``: ``set_id``, ``n``, ``tokens`` and some minimum hashes."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,8 +156,8 @@ def _sets_of(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFra
             yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), lists(sets), lists(lows)], names=["set_id", "n", "tokens", "lows"])
 
     places = wanted.select(order_of("key").alias("key")).distinct()
-    texts = docs.select(order_of(key).alias("key"), F.col(f"`{text}`")).join(places, "key", "left_semi").drop("key")
-    return map_batches(texts, shingle, "set_id bigint, n bigint, tokens array<bigint>, lows array<bigint>").join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    texts = _picked(docs.select(order_of(key).alias("key"), F.col(f"`{text}`")), places, "key").select(f"`{text}`")
+    return map_batches(texts, shingle, "set_id bigint, n bigint, tokens array<bigint>, lows array<bigint>")
 
 
 def _open_block(rows: pd.DataFrame) -> pd.DataFrame:
@@ -175,26 +202,22 @@ def _open_block(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _links(sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all sets with a partner among some candidates."""
-    least = F.ceil(F.col("n") * PERCENT / 100)
-    rows = sets.select("set_id", "n", F.explode("tokens").alias("token"))
-    shared = rows.groupBy("token").count().filter("count > 1").select("token")
-    kept = rows.join(shared, "token").groupBy("set_id", "n").agg(F.collect_list("token").alias("tokens")).filter(F.size("tokens") >= least)
-    kept = saved(kept.join(sets.select("set_id", "lows"), "set_id"), "sets")
-
-    lows = kept.select("set_id", F.posexplode("lows").alias("place", "low"))
+    lows = sets.select("set_id", F.posexplode("lows").alias("place", "low"))
     heads = lows.groupBy("place", "low").agg(F.min("set_id").alias("head"))
     groups = connected_components(lows.join(heads, ["place", "low"]).select(F.col("set_id").alias("a"), F.col("head").alias("b")))
-    grouped = kept.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    grouped = sets.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     blocks = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     number = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     members = saved(grouped.join(blocks, "component").select("set_id", "n", "tokens", F.xxhash64("component", number).alias("block")), "groups")
 
-    matrix = members.select("block", F.explode("tokens").alias("token")).distinct()
-    spread = matrix.groupBy("token").agg(F.count("*").alias("spread"))
-    probes = members.select("set_id", "n", "block", F.size("tokens").alias("kept"), F.explode("tokens").alias("token")).join(spread, "token")
+    cells = members.select("set_id", "n", "block", F.explode("tokens").alias("token"))
+    across = cells.groupBy("token").agg(F.min("block").alias("low"), F.max("block").alias("high")).filter("low < high").select("token")
+    cells = saved(cells.join(across, "token"), "cells")
+    matrix = cells.select("block", "token").distinct()
     rare = F.sort_array(F.collect_list(F.struct("spread", "token")))
-    probes = probes.groupBy("set_id", "n", "block", "kept").agg(rare.alias("rare"))
-    probes = probes.select("set_id", "block", F.explode(F.slice("rare", F.lit(1), (F.col("kept") - least + 1).cast("int"))["token"]).alias("token"))
+    probes = cells.join(matrix.groupBy("token").agg(F.count("*").alias("spread")), "token").groupBy("set_id", "n", "block").agg(rare.alias("rare"))
+    spare = F.size("rare") - F.ceil(F.col("n") * PERCENT / 100) + 1
+    probes = probes.filter(spare > 0).select("set_id", "block", F.explode(F.slice("rare", F.lit(1), spare.cast("int"))["token"]).alias("token"))
     asked = probes.join(matrix.withColumnRenamed("block", "host"), "token").filter("block < host").select("set_id", "block", "host").distinct()
 
     pairs = asked.select("block", "host").distinct()
@@ -212,9 +235,13 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     marks = saved(shingle_marks(docs, key, text), "marks")
     sets = marks.filter("set_id is not null").groupBy("set_id").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
-    enough: Column = 1 + F.floor(F.ceil(F.col("n") * PERCENT / 100) * EXTRA)
-    wanted = saved(sets.join(shared_first_shingles(docs, text), "set_id").filter(F.col("n_shared") >= enough).select("set_id", "key"), "candidates")
-    links = connected_components(_links(saved(_sets_of(docs, key, text, wanted), "candidate-sets")))
+    least = F.ceil(F.col("n") * PERCENT / 100)
+    first = count_shared(docs.select(F.col(f"`{text}`")), lambda batch: shingle_sets(batch.column(0)), whole=False)
+    wanted = saved(sets.join(first, "set_id").filter(F.col("n_shared") >= 1 + F.floor(least * EXTRA)).select("key"), "candidates")
+    likely = saved(_sets_of(docs, key, text, wanted), "candidate-sets")
+    shared = count_shared(likely.select("tokens"), lambda batch: (row.values.to_numpy() for row in batch.column(0)), whole=True)
+    likely = _picked(likely, saved(likely.select("set_id", "n").join(shared, "set_id").filter(F.col("n_shared") >= least).select("set_id"), "likely"), "set_id")
+    links = connected_components(_links(likely))
     joined = sets.join(links.select(F.col("node").alias("set_id"), "component"), "set_id")
     lowest = joined.groupBy("component").agg(F.min("key").alias("low"))
     moved = joined.join(lowest, "component").select("set_id", "low")
