@@ -23,6 +23,8 @@ from strata.llm.tables import saved
 from strata.llm.tokens import default_tokenizer, encoder
 
 SEQUENCE_TOKENS = 1024
+#: Rows of three numbers that may be sent to every task.
+SENT_ROWS = 500_000
 #: More pieces of one length than there can be; it joins a length and a number to one sortable number.
 _STRIDE = 1 << 48
 
@@ -153,7 +155,8 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", end
             names = [c for c in batch.schema.names if c != "number"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(sequence), pa.array(offset)], names=[*names, "sequence_id", "offset"])
 
-    numbered = pieces.join(earlier, ["task", "length"]).withColumn("number", F.col("number") + F.col("earlier"))
+    few = counts.limit(SENT_ROWS + 1).count() <= SENT_ROWS
+    numbered = pieces.join(F.broadcast(earlier) if few else earlier, ["task", "length"]).withColumn("number", F.col("number") + F.col("earlier"))
     numbered = numbered.select(f"`{key}`", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids, "number")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.schema if f.name != "number")
     return map_batches(numbered, settle, f"{schema}, sequence_id bigint, offset bigint")
