@@ -7,9 +7,9 @@ Documents of one set count as one.  The join runs in four steps:
     other set drop out after one shuffle of those; then those with too few shared shingles in all.
 2.  What is left is partitioned into groups of similar sets: those connected by equal minimum hashes, in blocks of bounded size.
 3.  The token-group matrix says which shingles each group holds.  A set looks up only so many of its rarest ones that one of them must
-    lie in every group with a partner.
-4.  Only the groups found are opened.  There the overlap of a set with the group's union bounds its overlap with every member, and
-    sets within the bound are compared with all members at once.
+    lie in every other group with a partner.
+4.  Only the groups found are opened, and its own.  There the overlap of a set with the union of a block bounds its overlap with every
+    member, and sets within the bound are compared with all members at once.
 
 No link is lost.  Hashes have 63 bits.  Links inside a block leave it as a spanning forest, never as all pairs.
 """
@@ -207,18 +207,24 @@ def _links(sets: DataFrame) -> DataFrame:
     groups = connected_components(lows.join(heads, ["place", "low"]).select(F.col("set_id").alias("a"), F.col("head").alias("b")))
     grouped = sets.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     blocks = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    number = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    members = saved(grouped.join(blocks, "component").select("set_id", "n", "tokens", F.xxhash64("component", number).alias("block")), "groups")
+    place = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    members = grouped.join(blocks, "component").select("set_id", "n", "tokens", "component", "blocks", place.alias("place"), F.xxhash64("component", place).alias("block"))
+    members = saved(members, "groups")
 
-    cells = members.select("set_id", "n", "block", F.explode("tokens").alias("token"))
-    across = cells.groupBy("token").agg(F.min("block").alias("low"), F.max("block").alias("high")).filter("low < high").select("token")
+    cells = members.select("set_id", "n", "component", "block", F.explode("tokens").alias("token"))
+    across = cells.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("token")
     cells = saved(cells.join(across, "token"), "cells")
-    matrix = cells.select("block", "token").distinct()
+    matrix = cells.select(F.col("component").alias("host"), "token").distinct()
     rare = F.sort_array(F.collect_list(F.struct("spread", "token")))
-    probes = cells.join(matrix.groupBy("token").agg(F.count("*").alias("spread")), "token").groupBy("set_id", "n", "block").agg(rare.alias("rare"))
+    probes = cells.join(matrix.groupBy("token").agg(F.count("*").alias("spread")), "token").groupBy("set_id", "n", "component", "block").agg(rare.alias("rare"))
     spare = F.size("rare") - F.ceil(F.col("n") * PERCENT / 100) + 1
-    probes = probes.filter(spare > 0).select("set_id", "block", F.explode(F.slice("rare", F.lit(1), spare.cast("int"))["token"]).alias("token"))
-    asked = probes.join(matrix.withColumnRenamed("block", "host"), "token").filter("block < host").select("set_id", "block", "host").distinct()
+    probes = probes.filter(spare > 0).select("set_id", "component", "block", F.explode(F.slice("rare", F.lit(1), spare.cast("int"))["token"]).alias("token"))
+    asked = probes.join(matrix, "token").filter("component < host").select("set_id", "block", "host").distinct()
+    numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("number")
+    asked = asked.join(blocks.withColumnRenamed("component", "host"), "host").select("set_id", "block", "host", numbers)
+    later = F.explode(F.sequence(F.col("place") + 1, F.col("blocks") - 1)).alias("number")
+    within = members.filter(F.col("place") < F.col("blocks") - 1).select("set_id", "block", F.col("component").alias("host"), later)
+    asked = asked.unionAll(within).select("set_id", "block", F.xxhash64("host", "number").alias("host"))
 
     pairs = asked.select("block", "host").distinct()
     guests = asked.join(members.drop("block"), "set_id").select("set_id", "n", "tokens", "block", "host", F.lit(True).alias("guest"))
