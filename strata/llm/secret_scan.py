@@ -24,6 +24,8 @@ KINDS = ("assign", "access", "hex", "random")
 LEAST_VALUE = 12
 #: A candidate is random-looking if it is so many times likelier, for each of its characters, under the model of secrets.
 LEAST_RATIO = 0.35
+#: Pairs' worth of trust in single characters.
+UNSEEN = 5
 #: About so many documents give samples for the models.
 SAMPLED_DOCUMENTS = 20_000
 _SPAN = "array<struct<start:int,rank:int,end:int,match:string>>"
@@ -75,13 +77,15 @@ def fit_models(samples: DataFrame) -> list[float]:
             counts[row["label"]][row["pair"]] = row["count"]
     if not (counts[0] and counts[1]):
         return [0.0] * (128 * 128)
-    signs = 66
 
     def logs(pairs: dict[str, int]) -> list[float]:
-        totals = [0.0] * 128
+        """Each pair's log-likelihood; pairs rarely or never seen go by how frequent the second character is."""
+        first, second = [0] * 128, [0] * 128
         for pair, n in pairs.items():
-            totals[ord(pair[0])] += n
-        return [math.log((pairs.get(chr(a) + chr(b), 0) + 0.5) / (totals[a] + 0.5 * signs)) for a in range(128) for b in range(128)]
+            first[ord(pair[0])] += n
+            second[ord(pair[1])] += n
+        single = [(n + 0.5) / (sum(second) + 64) for n in second]
+        return [math.log((pairs.get(chr(a) + chr(b), 0) + UNSEEN * single[b]) / (first[a] + UNSEEN)) for a in range(128) for b in range(128)]
 
     return [a - b for a, b in zip(logs(counts[1]), logs(counts[0]), strict=True)]
 
