@@ -40,4 +40,4 @@ def text_to_whole_number(c) -> Column:
     NULL instead of raising under ANSI casts.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?\d{1,18}$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?\d+\z"), t.try_cast("bigint"))

@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes accepted by the parsers below.
-ISO_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-MONTH_FIRST_SHAPE = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}$"
+ISO_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
+MONTH_FIRST_SHAPE = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}\z"
 MONTH_FIRST_PATTERN = "MM-dd-yyyy HH:mm:ss"
 
 
@@ -28,7 +28,18 @@ def parse_datetime_text(c) -> Column:
     """
     c = _col(c)
     # The explicit zone makes the text a UTC time whatever the session time zone.
-    return F.when(c.rlike(ISO_TEXT_SHAPE), F.concat(c, F.lit("Z")).try_cast("timestamp"))
+    micros = F.regexp_replace(c, r"(\.\d{6})\d+", "$1")
+    return F.when(c.rlike(ISO_TEXT_SHAPE), F.concat(micros, F.lit("Z")).try_cast("timestamp"))
+
+
+def year_of_datetime_text(c) -> Column:
+    """The year written in a datetime text that ``parse_datetime_text`` accepts, whatever the session time zone, else NULL."""
+    return F.when(parse_datetime_text(c).isNotNull(), F.substring(_col(c), 1, 4).cast("int"))
+
+
+def date_of_month_first_text(c) -> Column:
+    """The date written in a text that ``parse_month_first_text`` accepts, whatever the session time zone, else NULL."""
+    return F.when(parse_month_first_text(c).isNotNull(), F.to_date(F.substring(_col(c), 1, 10), "MM-dd-yyyy"))
 
 
 def parse_month_first_text(c) -> Column:

@@ -14,7 +14,7 @@ from strata.operators.caching import reused
 from strata.operators.joins import bucketed_join, save_bucketed
 from strata.sources import snapshots as snap
 from strata.sources.files import read_named, read_partitioned, write_partitioned
-from strata.workspace import new_dir
+from strata.workspace import new_dir, work_root
 
 # Parameters of the classic change sequence on the number table.
 DELETED_NUMBER = 1600
@@ -133,6 +133,7 @@ def number_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def number_part_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per part: row count, exact sum and latest timestamp, both aggregates from one cached input."""
+    work_root(spark)
     with reused(_numbers(spark, folder)) as base:
         sizes = base.groupBy("part").agg(
             F.count(F.lit(1)).cast("bigint").alias("numbers"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_half_away, whole_number_between
 from strata.functions.text import lower_case
-from strata.functions.timeparse import minutes_between, parse_datetime_text
+from strata.functions.timeparse import minutes_between, parse_datetime_text, year_of_datetime_text
 from strata.functions.udfs import minutes_between_udf
 from strata.operators import layout
 from strata.operators.dedupe import dedupe_rows, row_counts_by
@@ -91,7 +91,9 @@ def trip_minutes(trips: DataFrame, method: str = "native") -> DataFrame:
 
 def duration_stats(trips: DataFrame, year: int, method: str = "native") -> DataFrame:
     """Count, mean, sample standard deviation, min and max of trip minutes for pickups in ``year``."""
-    timed = trip_minutes(trips, method).where(F.year("pickup") == year)
+    # A range on the raw text reaches the scan, and is the year in UTC once the text is known to parse.
+    inside = (F.col(PICKUP) >= f"{year:04d}-") & (F.col(PICKUP) < f"{year + 1:04d}-")
+    timed = trip_minutes(trips.where(inside), method).where(F.col("pickup").isNotNull())
     m = F.col("minutes")
     return timed.agg(
         F.lit(year).cast("int").alias("year"),
@@ -138,7 +140,7 @@ def trips_clean(spark: SparkSession, folder: str) -> DataFrame:
 def trips_per_pickup_year(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per pickup year; unparseable pickups form a NULL year."""
     trips = read_trips(spark, folder)
-    year = F.year(parse_datetime_text(PICKUP)).cast("int").alias("pickup_year")
+    year = year_of_datetime_text(PICKUP).alias("pickup_year")
     return trips.groupBy(year).agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
 
 

@@ -33,7 +33,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from strata.operators.changes import matches, update_where
 from strata.operators.dedupe import latest_per_key
 from strata.operators.joins import maybe_broadcast
-from strata.workspace import fs_and_path, create_text_file, path_exists, read_text_file
+from strata.workspace import fs_and_path, create_text_file, path_exists, read_text_file, work_root
 
 WRITE_COL = "snapshot_write"
 FILE_COL = "_file"
@@ -128,7 +128,12 @@ def _read_files(spark: SparkSession, root: str, paths: list[str], schema: Struct
     part_fields = [schema[p] for p in partition_by]
     read_schema = StructType(data_fields + [StructField(WRITE_COL, StringType())] + part_fields)
     df = spark.read.schema(read_schema).option("basePath", f"{root}/data").parquet(*paths)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("_metadata.file_path").alias(FILE_COL))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], _plain_path(F.col("_metadata.file_path")).alias(FILE_COL))
+
+
+def _plain_path(uri: Column) -> Column:
+    """A file's path as it is; Spark's metadata column has it URL-encoded."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def _table_meta(row) -> tuple[StructType, list[str]]:
@@ -151,7 +156,7 @@ def _read_row(spark: SparkSession, root: str, row, with_file: bool) -> DataFrame
 def _write_files(df: DataFrame, root: str, partition_by: list[str], max_records_per_file: int | None = None) -> str:
     """Write ``df`` as new data files; returns the folder written."""
     folder = f"{root}/data/{WRITE_COL}={uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
@@ -341,6 +346,7 @@ def merge_rows(spark: SparkSession, root: str, source: DataFrame, keys: list[str
     row = _version_row(spark, root, None)
     schema, _ = _table_meta(row)
     winners = latest_per_key(source.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), keys, order_cols)
+    work_root(spark)
     winners = winners.checkpoint(eager=True)
     source_rows = winners.count()
     win_keys, _ = maybe_broadcast(winners.select(*keys))
@@ -350,10 +356,10 @@ def merge_rows(spark: SparkSession, root: str, source: DataFrame, keys: list[str
         spark, root, row, affected, lambda rows: rows.join(win_keys, keys, "left_anti"), extra_rows=winners
     )
     updated = ctx["touched"]
-    inserted = source_rows - updated
+    inserted = winners.select(*keys).join(current.select(*keys), keys, "left_anti").count()
     return _commit(
         spark, root, ctx["version"], ctx["manifest"], "MERGE", {"keys": keys, "order_by": order_cols},
-        ctx["row_count"] + inserted, updated + inserted, ctx["schema"], ctx["partition_by"],
+        ctx["row_count"] - updated + source_rows, updated + inserted, ctx["schema"], ctx["partition_by"],
         {"rows_updated": updated, "rows_inserted": inserted}, previous=ctx["previous"],
     )
 
@@ -400,6 +406,7 @@ def compact(spark: SparkSession, root: str, target_bytes: int) -> int:
         "_target", F.least(F.col("_files"), F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes))))
     ).where(F.col("_target") < F.col("_files"))
     # One row per partition value that gains from compaction.
+    work_root(spark)
     parts = parts.select(*partition_by, "_target").checkpoint(eager=True)
     plan, _ = maybe_broadcast(parts)
     if partition_by:

@@ -37,10 +37,8 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write"
         )
-    root = tempfile.mkdtemp(prefix="strata-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
 def new_dir(spark: SparkSession, label: str) -> str:
@@ -78,6 +76,15 @@ def has_visible_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def last_commit(spark: SparkSession, table: str) -> int:
+    """The number of the last micro-batch that a stream committed to ``table``, or -1."""
+    fs, jpath = fs_and_path(spark, f"{table}/_spark_metadata")
+    if not fs.exists(jpath):
+        return -1
+    names = [s.getPath().getName().removesuffix(".compact") for s in fs.listStatus(jpath)]
+    return max((int(n) for n in names if n.isdigit()), default=-1)
+
+
 def create_text_file(spark: SparkSession, path: str, text: str) -> bool:
     """Create a new small text file; returns False (writing nothing) if it already exists."""
     fs, jpath = fs_and_path(spark, path)

@@ -97,3 +97,19 @@ def test_rules(spark):
     assert sorted(r.id for r in kept.collect()) == ["a", "d", "d"]
     report = {r.rule: (r.failed_rows, r.passed_rows) for r in rule_failure_counts(df, CUSTOMER_RULES).collect()}
     assert report == {"no_rescued_data": (1, 6), "valid_id": (1, 6), "valid_operation": (2, 5)}
+
+
+def test_keys_fractions_and_dates_do_not_depend_on_length_or_zone(spark):
+    from strata.functions.text import text_to_whole_number
+    from strata.functions.timeparse import date_of_month_first_text, parse_datetime_text, year_of_datetime_text
+
+    keys = spark.createDataFrame([("1000000000000000000",), ("00000000000000000020",), ("20\n",), (" 20 ",), ("9" * 30,)], "k string")
+    assert [r[0] for r in keys.select(text_to_whole_number("k")).collect()] == [10**18, 20, None, 20, None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = spark.createDataFrame([("2009-12-31 20:00:00.12345678901", "12-31-2026 20:00:00")], "a string, b string")
+        year, day, parsed = row.select(year_of_datetime_text("a"), date_of_month_first_text("b").cast("string"), parse_datetime_text("a").isNotNull()).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (year, day, parsed) == (2009, "2026-12-31", True)
