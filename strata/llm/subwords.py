@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from strata.llm.batches import _RADIX, _powers, map_batches, mix, text_chunks
 
 #: Texts of each label that a classifier is fitted on, at most about this many.
-TRAINING_TEXTS = 2000
+TRAINING_TEXTS = 1300
 #: Bytes of text scored at once.
 SCORED_BYTES = 1 << 18
 
@@ -109,7 +109,7 @@ class Bags:
     @classmethod
     def of(cls, chunks) -> Bags:
         """From the chunks that ``batches.text_chunks`` gives."""
-        ids, words, first = [], [0], [0]
+        ids, words, first = [], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
         for _, _, data, offsets in chunks:
             found = find_subwords(data, offsets)
             if len(found.words):
@@ -117,9 +117,9 @@ class Bags:
                 at, own = np.where(at < found.words[0], found.words[0], at), np.concatenate([i[h] for i, h in zip(found.ids, found.here, strict=True)])
                 order = np.argsort(at, kind="stable")
                 ids.append(own[order])
-                words.extend((words[-1] + np.append(np.searchsorted(at[order], found.words[1:]), len(own))).tolist())
-            first.extend((first[-1] + found.first[1:]).tolist())
-        return cls(np.concatenate(ids) if ids else np.empty(0, np.int32), np.array(words), np.array(first))
+                words.append(words[-1][-1] + np.append(np.searchsorted(at[order], found.words[1:]), len(own)))
+            first.append(first[-1][-1] + found.first[1:])
+        return cls(np.concatenate(ids) if ids else np.empty(0, np.int32), np.concatenate(words), np.concatenate(first))
 
 
 def passage_starts(first: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
