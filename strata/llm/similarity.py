@@ -141,9 +141,14 @@ def count_shared(rows: DataFrame, sets: Callable[[pa.RecordBatch], Iterator[np.n
     return map_batches(met.repartitionById(parts, "part"), total, "set_id bigint, n_shared bigint")
 
 
+def _sent_if_few(keys: DataFrame) -> DataFrame:
+    """Few keys go to every task, so that the rows they are joined with stay where they are."""
+    return F.broadcast(keys) if keys.limit(SENT_KEYS + 1).count() <= SENT_KEYS else keys
+
+
 def _picked(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """The rows whose whole number ``on`` is among the keys; few keys go to every task, and the rows stay where they are."""
-    return rows.join(F.broadcast(keys) if keys.limit(SENT_KEYS + 1).count() <= SENT_KEYS else keys, on, "left_semi")
+    """The rows whose whole number ``on`` is among the keys."""
+    return rows.join(_sent_if_few(keys), on, "left_semi")
 
 
 def _sets_of(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
@@ -258,5 +263,5 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep the document with the smallest key of every class of similar documents; those without a key all stay."""
     classes = link_documents(docs, key, text)
-    gone = classes.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("__key")).distinct()
-    return docs.join(gone, F.col(f"`{key}`") == F.col("__key"), "left_anti")
+    gone = saved(classes.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("__key")).distinct(), "near-copies")
+    return docs.join(_sent_if_few(gone), F.col(f"`{key}`") == F.col("__key"), "left_anti")
