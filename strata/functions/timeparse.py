@@ -59,5 +59,12 @@ def minutes_between(start, end) -> Column:
 
 
 def format_month_first(c) -> Column:
-    """Timestamp as month-first text ``MM-dd-yyyy HH:mm:ss`` (the feed's event-time layout)."""
-    return F.date_format(_col(c), MONTH_FIRST_PATTERN)
+    """Timestamp as month-first text ``MM-dd-yyyy HH:mm:ss`` in UTC (the feed's event-time layout), whatever the session time zone."""
+    c = _col(c)
+    return F.when(c.isNotNull(), F.to_csv(F.struct(c), {"timestampFormat": MONTH_FIRST_PATTERN, "timeZone": "UTC"}))
+
+
+def month_of(c) -> Column:
+    """First day of a timestamp's month in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(_col(c)) / 86400).cast("int")
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")

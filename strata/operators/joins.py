@@ -1,14 +1,14 @@
 """Joins of a large table to a lookup table, and joins of bucketed tables.
 
-A lookup side is broadcast only after its row count has been bounded with a
-``limit(max + 1).count()`` probe, which stops reading as soon as the bound is
-passed.  Beyond the bound the join is left to a shuffle join, and adaptive
-execution can still switch it at runtime from measured sizes.
-
-Right and full outer joins keep the large side from being shuffled: the
-matched pairs come from a broadcast inner (or left) join, and lookup rows
-with no partner are found by an anti join against the large side's distinct
-keys, which a map-side partial aggregate reduces before any shuffle.
+No join here forces a broadcast: Spark sends a side to all tasks if its size
+in bytes is below ``spark.sql.autoBroadcastJoinThreshold``, by estimate or as
+measured at runtime, and shuffles otherwise.
+
+Right and full outer joins keep the large side from being shuffled when the
+lookup is small: the matched pairs come from an inner (or left) join, and
+lookup rows with no partner are found by an anti join against the large
+side's distinct matched keys, which a map-side partial aggregate reduces
+before any shuffle.
 """
 
 from __future__ import annotations
@@ -16,31 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup sides up to this many rows are broadcast.
-BROADCAST_MAX_ROWS = 200_000
 
-
-def bounded_rows(df: DataFrame, max_rows: int) -> int | None:
-    """Row count of ``df`` if it is at most ``max_rows``, else None (reads at most max_rows + 1 rows)."""
-    n = df.limit(max_rows + 1).count()
-    return n if n <= max_rows else None
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """``(broadcast(df), True)`` when its size is proven small, else ``(df, False)``."""
-    if bounded_rows(df, max_rows) is not None:
-        return F.broadcast(df), True
-    return df, False
-
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    big_key: Column,
-    small_key: str,
-    how: str,
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def lookup_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: str, how: str) -> DataFrame:
     """Join ``big`` to ``small`` on ``big_key == small[small_key]``; NULL keys never match.
 
     ``how`` is one of inner, left, right, full, semi, anti.  For inner, left,
@@ -48,21 +25,17 @@ def lookup_join(
     internally); semi and anti return ``big``'s columns.
     """
     keyed = big.withColumn("_k", big_key)
-    side, is_small = maybe_broadcast(small, max_rows)
-    cond = keyed["_k"] == side[small_key]
+    cond = keyed["_k"] == small[small_key]
     if how in ("semi", "anti"):
-        return keyed.join(side, cond, f"left_{how}").drop("_k")
+        return keyed.join(small, cond, f"left_{how}").drop("_k")
     if how in ("inner", "left"):
-        return keyed.join(side, cond, how).drop("_k")
+        return keyed.join(small, cond, how).drop("_k")
     if how not in ("right", "full"):
         raise ValueError(f"unknown join type {how!r}")
-    if not is_small:
-        return keyed.join(small, cond, how).drop("_k")
-    pairs = keyed.join(side, cond, "inner" if how == "right" else "left").drop("_k")
-    # Keys of the large side that exist in the lookup: at most the lookup's size.
-    lookup_keys = F.broadcast(small.select(F.col(small_key).alias("_k")))
+    pairs = keyed.join(small, cond, "inner" if how == "right" else "left").drop("_k")
+    lookup_keys = small.select(F.col(small_key).alias("_k"))
     matched = keyed.select("_k").join(lookup_keys, "_k", "left_semi").distinct()
-    lonely = small.join(F.broadcast(matched), small[small_key] == matched["_k"], "left_anti")
+    lonely = small.join(matched, small[small_key] == matched["_k"], "left_anti")
     big_nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in big.schema.fields]
     lonely = lonely.select(*big_nulls, *[lonely[c] for c in small.columns])
     return pairs.unionByName(lonely)

@@ -8,8 +8,10 @@ lines of the landing files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.quality import CUSTOMER_RULES, all_rules_pass, rule_failure_counts
+from strata.functions.timeparse import format_month_first, parse_month_first_text
 from strata.operators import customers as gold
 from strata.operators.dedupe import dedupe_rows
 from strata.operators.profiling import null_and_empty_counts
@@ -82,6 +84,21 @@ FEED_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
     for c in FEED_COLUMNS
 )
 
+HISTORY_SQL = """
+WITH t AS (
+  SELECT *, try_strptime(operation_date, '%m-%d-%Y %H:%M:%S') AS t FROM customer_feed
+  WHERE _rescued_data IS NULL AND id IS NOT NULL AND operation IN ('APPEND', 'DELETE', 'UPDATE')
+    AND regexp_full_match(operation_date, '\\d{2}-\\d{2}-\\d{4} \\d{2}:\\d{2}:\\d{2}')),
+last AS (
+  SELECT * FROM t WHERE t IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, t ORDER BY load_ts DESC NULLS LAST, source_file DESC NULLS LAST,
+    operation DESC NULLS LAST, email DESC NULLS LAST, address DESC NULLS LAST, firstname DESC NULLS LAST,
+    lastname DESC NULLS LAST) = 1),
+dated AS (SELECT *, lead(t) OVER (PARTITION BY id ORDER BY t) AS valid_to FROM last)
+SELECT id, firstname, lastname, email, address, t AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to
+FROM dated WHERE operation <> 'DELETE'
+"""
+
 LATE_EVENTS_SQL = """
 WITH t AS (
   SELECT CASE WHEN regexp_extract(source_file, 'batch=(\\d+)', 1) <> ''
@@ -181,7 +198,37 @@ def customer_landing_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_landing_write(spark: SparkSession, folder: str, files: int = 20) -> DataFrame:
     """Append the feed (without source_file) to a landing folder as JSON lines and read it back."""
+    return _landed(spark, [read_feed(spark, folder).drop("source_file")], files)
+
+
+def customer_landing_write_halves(spark: SparkSession, folder: str, files: int = 20) -> DataFrame:
+    """Land the feed in two writes, each with about half of the rows, and read the folder back."""
     feed = read_feed(spark, folder).drop("source_file")
+    half = F.pmod(F.xxhash64(*feed.columns), F.lit(2))
+    return _landed(spark, [feed.filter(half == 0), feed.filter(half == 1)], files)
+
+
+def _landed(spark: SparkSession, deliveries: list[DataFrame], files: int) -> DataFrame:
     landing = new_dir(spark, "landing")
-    append_landing_files(feed, landing, files=files)
+    for rows in deliveries:
+        append_landing_files(rows, landing, files=files)
     return read_landing_records(spark, landing).select(*[c for c in FEED_COLUMNS if c != "source_file"])
+
+
+def customer_silver_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver from the whole feed, after mending the case and spaces of operations and dating unreadable event times by their load."""
+    feed = read_feed(spark, folder)
+    readable = parse_month_first_text("operation_date").isNotNull()
+    mended = feed.withColumns({
+        "operation": F.upper(F.trim("operation")),
+        "operation_date": F.when(readable, F.col("operation_date")).otherwise(format_month_first("load_ts")),
+        "replayed_at": F.current_timestamp(),
+    })
+    return valid_events(mended).select(
+        "address", "email", "id", "firstname", "lastname", "operation", "operation_date", "load_ts", "replayed_at"
+    )
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's dated record versions, from one event to the next."""
+    return gold.record_versions(valid_events(read_feed(spark, folder)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.operators.caching import reused
 from strata.operators.joins import bucketed_join, save_bucketed
 from strata.sources import snapshots as snap
-from strata.sources.files import read_named, read_partitioned, write_partitioned
+from strata.sources.files import read_named, read_partitioned, sql_over_views, write_partitioned
 from strata.workspace import new_dir, work_root
 
 # Parameters of the classic change sequence on the number table.
@@ -53,6 +53,31 @@ UNION ALL
 SELECT number, part, timestamp FROM winners
 """
 
+BUCKET_AUDIT_SQL = """
+SELECT CAST(number % 10 AS INT) AS bucket, count(*) AS numbers,
+       count(CASE WHEN part IS DISTINCT FROM number % 10 THEN 1 END) AS misplaced,
+       sum(power(number, 2)) AS square_sum
+FROM changed_numbers GROUP BY 1
+"""
+NUMBER_BUCKET_AUDIT_SQL = f"""
+WITH changed_numbers AS (
+  SELECT CASE WHEN number = 1599 THEN -1 ELSE number END AS number, part FROM number_log WHERE number IS DISTINCT FROM 1600)
+{BUCKET_AUDIT_SQL}
+"""
+
+NUMBER_VERSION_CHANGES_SQL = """
+WITH old AS (SELECT number, part, timestamp FROM number_log),
+     patch AS (SELECT number, part, timestamp FROM number_patch
+               QUALIFY row_number() OVER (PARTITION BY number ORDER BY timestamp DESC NULLS LAST, part DESC NULLS LAST) = 1),
+     new AS (SELECT * FROM patch UNION ALL
+             SELECT * FROM old WHERE number <> 1600 AND number NOT IN (SELECT number FROM patch))
+SELECT coalesce(o.number, n.number) AS number,
+       CASE WHEN n.number IS NULL THEN 'deleted' WHEN o.number IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       o.timestamp AS old_timestamp, n.timestamp AS new_timestamp
+FROM old o FULL JOIN new n ON o.number = n.number
+WHERE o.number IS NULL OR n.number IS NULL OR o.part IS DISTINCT FROM n.part OR o.timestamp IS DISTINCT FROM n.timestamp
+"""
+
 NUMBER_BUCKETED_JOIN_SQL = """
 SELECT l.number, l.part, l.timestamp AS log_timestamp, p.timestamp AS patch_timestamp
 FROM number_log l JOIN number_patch p ON l.number = p.number
@@ -131,6 +156,30 @@ def number_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return snap.read_version(spark, root)
 
 
+def number_bucket_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """After the delete and the update: rows, misplaced rows and a sum of squares per number modulo 10."""
+    root = run_change_sequence(spark, folder, restore=False)
+    return sql_over_views(spark, BUCKET_AUDIT_SQL, changed_numbers=snap.read_version(spark, root))
+
+
+def number_version_changes(spark: SparkSession, folder: str, older: int = 0, newer: int = 2) -> DataFrame:
+    """Numbers whose rows differ between two versions, after a delete (version 1) and a merge of the change batch (2)."""
+    root = create_number_table(spark, folder)
+    snap.delete_rows(spark, root, F.col("number") == DELETED_NUMBER)
+    patch = read_named(spark, folder, "number_patch").select("number", "part", "timestamp")
+    snap.merge_rows(spark, root, patch, ["number"], ["timestamp", "part"])
+    return changed_rows(snap.read_version(spark, root, older), snap.read_version(spark, root, newer))
+
+
+def changed_rows(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Compare two states of the number table: each number inserted, updated or deleted, with both timestamps."""
+    old = older.select("number", F.struct("part", "timestamp").alias("old"))
+    new = newer.select("number", F.struct("part", "timestamp").alias("new"))
+    differ = old.join(new, "number", "full").filter(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("new").isNull(), "deleted").when(F.col("old").isNull(), "inserted").otherwise("updated")
+    return differ.select("number", change.alias("change"), F.col("old.timestamp").alias("old_timestamp"), F.col("new.timestamp").alias("new_timestamp"))
+
+
 def number_part_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per part: row count, exact sum and latest timestamp, both aggregates from one cached input."""
     work_root(spark)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_half_away, whole_number_between
 from strata.functions.text import lower_case
-from strata.functions.timeparse import minutes_between, parse_datetime_text, year_of_datetime_text
+from strata.functions.timeparse import minutes_between, month_of, parse_datetime_text, year_of_datetime_text
 from strata.functions.udfs import minutes_between_udf
 from strata.operators import layout
 from strata.operators.dedupe import dedupe_rows, row_counts_by
@@ -19,6 +19,8 @@ PICKUP = "Trip_Pickup_DateTime"
 DROPOFF = "Trip_Dropoff_DateTime"
 COORDINATES = ["Start_Lon", "Start_Lat", "End_Lon", "End_Lat"]
 NO_PASSENGERS = "Passenger_Count = 0"
+# Lower-case payment types of the export and the name each is reported under.
+PAYMENTS = [("cash", "Cash"), ("credit", "Credit"), ("no charge", "No Charge"), ("dispute", "Dispute")]
 
 # DuckDB form of the datetime text parser (same shape rule, then a checked parse).
 _DUCK_TS = (
@@ -64,6 +66,13 @@ SELECT DISTINCT vendor_name,
 FROM taxi_trips
 WHERE vendor_name IS NOT NULL AND Passenger_Count = floor(Passenger_Count) AND Passenger_Count BETWEEN 1 AND 10
 """
+TRIPS_MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(date_trunc('month', Trip_Pickup_DateTime) AS DATE) AS pickup_month,
+       CASE trim(Payment_Type) WHEN 'cash' THEN 'Cash' WHEN 'credit' THEN 'Credit'
+            WHEN 'no charge' THEN 'No Charge' WHEN 'dispute' THEN 'Dispute' END AS payment,
+       count(*) AS trips, sum(Total_Amt) AS revenue, sum(Tip_Amt) AS tips
+FROM ({TRIPS_CLEAN_SQL}) GROUP BY ALL
+"""
 TRIPS_TABLE_SQL = "SELECT * FROM taxi_trips"
 TRIPS_DELETE_NO_PASSENGERS_SQL = "SELECT * FROM taxi_trips WHERE NOT coalesce(Passenger_Count = 0, false)"
 TRIPS_MARK_NO_PASSENGERS_SQL = """
@@ -137,6 +146,16 @@ def trips_clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_trips(read_trips(spark, folder))
 
 
+def trips_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips, revenue and tips per pickup month and payment method; unknown methods and unreadable months are NULL."""
+    payments = spark.createDataFrame(PAYMENTS, "payment_key string, payment string")
+    trips = trips_clean(spark, folder).withColumn("payment_key", F.trim("Payment_Type"))
+    named = trips.join(F.broadcast(payments), "payment_key", "left")
+    return named.groupBy(month_of(PICKUP).alias("pickup_month"), "payment").agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum("Total_Amt").alias("revenue"), F.sum("Tip_Amt").alias("tips")
+    )
+
+
 def trips_per_pickup_year(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per pickup year; unparseable pickups form a NULL year."""
     trips = read_trips(spark, folder)

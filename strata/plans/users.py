@@ -10,7 +10,7 @@ from strata.operators import profiling
 from strata.operators.dedupe import first_per_key
 from strata.operators.joins import save_bucketed
 from strata.operators.ranking import frequency_rank, rank_within, sequential_ids, top_n
-from strata.sources.files import read_csv, read_named, write_csv
+from strata.sources.files import read_csv, read_json, read_named, write_csv, write_json
 from strata.workspace import new_dir
 
 USER_COLUMNS = [
@@ -171,3 +171,12 @@ def users_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = new_dir(spark, "users_csv")
     write_csv(users, path)
     return read_csv(spark, path, users.schema)
+
+
+def users_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish users as JSON lines over an earlier export without salaries, and read back what is there now."""
+    users = read_users(spark, folder)
+    path = new_dir(spark, "users_json")
+    write_json(users.withColumn("salary", F.lit(None).cast("double")), path)
+    write_json(users, path, mode="overwrite")
+    return read_json(spark, path, users.schema)

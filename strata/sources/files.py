@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Scan one Parquet file or a folder of them (filters and projections reach the scan)."""
-    return spark.read.parquet(path)
-
-
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet file holding table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -22,10 +17,6 @@ def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 def write_partitioned(
     df: DataFrame, path: str, by: list[str], mode: str = "errorifexists", tasks: int | None = None
 ) -> None:
@@ -89,8 +80,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
+# Timestamps are written in UTC with microseconds, so any session reads the same times.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write JSON lines; NULL fields are left out."""
+    df.write.mode(mode).options(**JSON_OPTIONS).json(path)
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    reader = spark.read
+    """Read JSON lines.  With ``schema`` no inference pass is needed, and columns without any value are kept."""
+    reader = spark.read.options(**JSON_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

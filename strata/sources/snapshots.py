@@ -32,8 +32,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.operators.changes import matches, update_where
 from strata.operators.dedupe import latest_per_key
-from strata.operators.joins import maybe_broadcast
-from strata.workspace import fs_and_path, create_text_file, path_exists, read_text_file, work_root
+from strata.workspace import fs_and_path, create_text_file, new_dir, path_exists, read_text_file
 
 WRITE_COL = "snapshot_write"
 FILE_COL = "_file"
@@ -337,6 +336,13 @@ def update_rows(spark: SparkSession, root: str, predicate, assignments: dict) ->
     )
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result and read it back, so that later joins know its size in bytes."""
+    path = new_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def merge_rows(spark: SparkSession, root: str, source: DataFrame, keys: list[str], order_cols: list[str]) -> int:
     """Upsert ``source`` on ``keys``: matching rows are replaced, new keys inserted.
 
@@ -346,10 +352,9 @@ def merge_rows(spark: SparkSession, root: str, source: DataFrame, keys: list[str
     row = _version_row(spark, root, None)
     schema, _ = _table_meta(row)
     winners = latest_per_key(source.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), keys, order_cols)
-    work_root(spark)
-    winners = winners.checkpoint(eager=True)
+    winners = _stored(winners, "merge_source")
     source_rows = winners.count()
-    win_keys, _ = maybe_broadcast(winners.select(*keys))
+    win_keys = winners.select(*keys)
     current = _read_row(spark, root, row, with_file=True)
     affected = _affected(current.join(win_keys, keys, "left_semi"))
     ctx = _rewrite(
@@ -406,9 +411,8 @@ def compact(spark: SparkSession, root: str, target_bytes: int) -> int:
         "_target", F.least(F.col("_files"), F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes))))
     ).where(F.col("_target") < F.col("_files"))
     # One row per partition value that gains from compaction.
-    work_root(spark)
-    parts = parts.select(*partition_by, "_target").checkpoint(eager=True)
-    plan, _ = maybe_broadcast(parts)
+    parts = _stored(parts.select(*partition_by, "_target"), "compaction_plan")
+    plan = parts
     if partition_by:
         affected = per_file.join(plan, _null_safe_on(per_file, plan, partition_by), "left_semi")
     else:

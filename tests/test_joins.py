@@ -23,7 +23,7 @@ def _pairs(df):
 def test_join_types(spark):
     staff, depts = _sides(spark)
     key = text_to_whole_number(F.col("dept_id"))
-    run = lambda how, **kw: lookup_join(staff, depts, key, "dept_key", how, **kw)
+    run = lambda how: lookup_join(staff, depts, key, "dept_key", how)
     nan = None
     assert _pairs(run("inner")) == [(1, 20), (2, 20), (7, 10)]
     assert len(run("left").collect()) == 7
@@ -33,15 +33,25 @@ def test_join_types(spark):
     assert len(full) == 8 and sum(1 for r in full if r.emp_id is nan) == 1
     assert sorted(r.emp_id for r in run("semi").collect()) == [1, 2, 7]
     assert sorted(r.emp_id for r in run("anti").collect()) == [3, 4, 5, 6]
-    # the shuffle join path (lookup side not provably small) gives the same rows
-    for how in ("inner", "left", "right", "full"):
-        assert sorted(map(str, run(how, max_rows=1).collect())) == sorted(map(str, run(how).collect()))
+    # a shuffle join, as for a lookup side that is not small, gives the same rows
+    broadcast = {how: sorted(map(str, run(how).collect())) for how in ("inner", "left", "right", "full", "semi", "anti")}
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {c: spark.conf.get(c, None) for c in limits}
+    try:
+        for c in limits:
+            spark.conf.set(c, "-1")
+        for how, rows in broadcast.items():
+            assert sorted(map(str, run(how).collect())) == rows
+    finally:
+        for c, value in before.items():
+            spark.conf.unset(c) if value is None else spark.conf.set(c, value)
 
 
 def test_lookup_side_is_broadcast(spark):
     staff, depts = _sides(spark)
-    plan = lookup_join(staff, depts, text_to_whole_number(F.col("dept_id")), "dept_key", "left")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    joined = lookup_join(staff, depts, text_to_whole_number(F.col("dept_id")), "dept_key", "left")
+    joined.collect()
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_unique_names(spark):
