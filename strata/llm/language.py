@@ -1,9 +1,9 @@
 """Language identification with character language models (interpolated Kneser-Ney, up to four characters).
 
 Each language's model comes from counts over all its training texts.  Letters are taken in lower case, and everything between them as
-one blank.  The models lie side by side in sorted arrays: one lookup gives the probability of a character in every language.  A text
-gets the language of the lowest cross-entropy per character.  It is accepted unless that entropy is above what nearly all training
-texts of the language have.
+one blank.  Every run that occurs is in its language's model, a few sorted arrays that go to every task.  A text gets the language of
+the lowest cross-entropy per character.  It is accepted unless that entropy is above what nearly all training texts of the language
+have.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import map_batches, text_chunks
 
-#: The most frequent four-character runs kept for each language; rarer ones are scored by their shorter parts.
-KEPT_RUNS = 100_000
 #: Languages learned at most, the most frequent first, so that the model stays small enough to send to every task.
 KEPT_LANGUAGES = 200
 ORDER = 4
@@ -81,68 +80,69 @@ def count_runs(docs: DataFrame, text: str, language: str) -> DataFrame:
     return map_batches(rows, count, "language string, run bigint, n bigint").groupBy("language", "run").agg(F.sum("n").alias("n"))
 
 
-def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys, and the sum of the values' rows for each."""
-    unique, begins = np.unique(keys, return_index=True) if np.all(keys[1:] >= keys[:-1]) else (None, None)
-    if unique is None:
-        order = np.argsort(keys, kind="stable")
-        keys, values = keys[order], values[order]
-        unique, begins = np.unique(keys, return_index=True)
-    return unique, np.add.reduceat(values, begins, axis=0) if len(keys) else values
-
-
 def _look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
     return table[at] == keys, at
 
 
+def _last(keys: np.ndarray, n: int) -> np.ndarray:
+    """The last ``n`` characters of some runs."""
+    return keys & np.uint64((1 << 16 * n) - 1)
+
+
 @dataclass
-class LanguageModels:
-    """For each order from 1: sorted runs with their probability in every language, and sorted contexts with their weight for shorter runs."""
+class LanguageModel:
+    """One language.  For each order from 1: sorted runs with their probability, and sorted contexts with their weight for shorter runs."""
 
-    languages: list[str]
     runs: list[np.ndarray] = field(default_factory=list)
     chances: list[np.ndarray] = field(default_factory=list)
     contexts: list[np.ndarray] = field(default_factory=list)
     weights: list[np.ndarray] = field(default_factory=list)
-    limits: dict[str, float] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, languages: list[str], language: np.ndarray, runs: np.ndarray, n: np.ndarray) -> LanguageModels:
-        """Build from counts of four-character runs, each with its language's index."""
-        keys, where = np.unique(runs, return_inverse=True)
-        counts = np.zeros((len(keys), len(languages)))
-        counts[where, language] = n
-        tables = [(keys, counts)]
+    def of(cls, runs: np.ndarray, n: np.ndarray) -> LanguageModel:
+        """Build from the counts of all four-character runs of a language."""
+        order = np.argsort(runs)
+        tables = [(runs[order], n[order])]
         for order in range(ORDER - 1, 0, -1):
-            longer, seen = tables[0]
-            tables.insert(0, _sums(longer & np.uint64((1 << 16 * order) - 1), (seen > 0).astype(float)))
-        models = cls(languages)
+            tables.insert(0, np.unique(_last(tables[0][0], order), return_counts=True))
+        model = cls()
         for order, (keys, counts) in enumerate(tables, 1):
-            contexts, totals = _sums(keys >> _SIXTEEN, counts)
-            kinds = _sums(keys >> _SIXTEEN, (counts > 0).astype(float))[1]
-            weights = np.where(totals > 0, DISCOUNT * kinds / np.maximum(totals, 1), 1.0)
-            at = np.searchsorted(contexts, keys >> _SIXTEEN)
-            shorter = models.probability(keys & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
-            models.chances.append(np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)[at] + weights[at] * shorter)
-            models.runs.append(keys)
-            models.contexts.append(contexts)
-            models.weights.append(weights)
-        return models
+            contexts, begins, kinds = np.unique(keys >> _SIXTEEN, return_index=True, return_counts=True)
+            totals = np.add.reduceat(counts, begins)
+            weights = DISCOUNT * kinds / totals
+            shorter = model.probability(_last(keys, order - 1), order - 1)
+            model.chances.append(((counts - DISCOUNT) / np.repeat(totals, kinds) + np.repeat(weights, kinds) * shorter).astype(np.float32))
+            model.runs.append(keys)
+            model.contexts.append(contexts)
+            model.weights.append(weights.astype(np.float32))
+        return model
 
     def probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """The probability of each run's last character after the others, in every language."""
+        """The probability of each run's last character after the others."""
         if not order:
-            return np.full((len(keys), len(self.languages)), 1 / 0x10000)
+            return np.full(len(keys), 1 / 0x10000)
         known, at = _look_up(self.runs[order - 1], keys)
-        out = self.chances[order - 1][at]
+        out = self.chances[order - 1][at].astype(np.float64)
         if not known.all():
             new = keys[~known]
             seen, at = _look_up(self.contexts[order - 1], new >> _SIXTEEN)
-            weight = np.where(seen[:, None], self.weights[order - 1][at], 1.0)
-            out[~known] = weight * self.probability(new & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
+            out[~known] = np.where(seen, self.weights[order - 1][at], 1.0) * self.probability(_last(new, order - 1), order - 1)
         return out
 
+
+@dataclass
+class LanguageModels:
+    """The models of all languages, and the highest entropy that is accepted in each."""
+
+    languages: list[str]
+    models: list[LanguageModel]
+    limits: dict[str, float] = field(default_factory=dict)
+
+    def probability(self, keys: np.ndarray) -> np.ndarray:
+        """The probability of each run's last character after the others, in every language."""
+        return np.stack([model.probability(keys) for model in self.models], axis=1)
+
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's cross-entropy per character (in nats) in every language, and whether it has a letter."""
         out, lettered = [], []
@@ -159,14 +159,12 @@ class LanguageModels:
 
 def fit_languages(docs: DataFrame, text: str = "text", language: str = "lang") -> LanguageModels:
     """Learn a model for each language named in the training texts; null languages are left out."""
-    counts = count_runs(docs, text, language)
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "run"))
-    kept = counts.withColumn("place", place).filter(F.col("place") <= KEPT_RUNS).drop("place").toPandas()
-    sizes = kept.groupby("language")["n"].sum()
-    languages = sorted(sizes.sort_values(ascending=False).index[:KEPT_LANGUAGES])
-    kept = kept[kept["language"].isin(languages)]
-    index = {name: i for i, name in enumerate(languages)}
-    models = LanguageModels.of(languages, kept["language"].map(index).to_numpy(np.int64), kept["run"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy())
+    counts = count_runs(docs, text, language).toArrow().combine_chunks()
+    sizes = counts.group_by("language").aggregate([("n", "sum")]).sort_by([("n_sum", "descending")])
+    languages = sorted(sizes["language"].to_pylist()[:KEPT_LANGUAGES])
+    own = pc.index_in(counts["language"], pa.array(languages, pa.string())).fill_null(-1).to_numpy()
+    runs, n = counts["run"].to_numpy().view(np.uint64), counts["n"].to_numpy()
+    models = LanguageModels(languages, [LanguageModel.of(runs[own == i], n[own == i]) for i in range(len(languages))])
     if languages:
         total = docs.count()
         place = F.pmod(F.xxhash64(text, F.lit("limits")), F.lit(1 << 30)) / (1 << 30)

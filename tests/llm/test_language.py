@@ -1,6 +1,8 @@
 import random
 
-from strata.llm.language import fit_languages, identify_languages
+import numpy as np
+
+from strata.llm.language import character_runs, fit_languages, identify_languages
 
 #: Made-up languages of a few syllables each.
 SYLLABLES = {"aa": "ka to mi ru sen", "bb": "blo grun fesh tark ouv", "cc": "ça été jour lai"}
@@ -29,9 +31,16 @@ def test_nothing_to_learn_from_leaves_every_text_unknown(odd_docs, no_docs):
 
 
 def test_probabilities_of_all_next_characters_sum_to_one(spark):
-    import numpy as np
-
     models = fit_languages(spark.createDataFrame([("abab abba baba", "x")], "text string, lang string"))
     context = np.uint64((ord("a") << 32) | (ord("b") << 16) | ord("a"))
     every = (context << np.uint64(16)) | np.arange(1 << 16, dtype=np.uint64)
     assert abs(models.probability(every).sum() - 1) < 1e-6
+
+
+def test_rare_characters_of_a_language_with_many_runs_are_learned(spark):
+    rng = random.Random(4)
+    common = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(120_000))
+    rare = "".join(map(chr, range(0x9000, 0x9020)))
+    models = fit_languages(spark.createDataFrame([(common, "x"), (common, "x"), (rare, "x")], "text string, lang string"))
+    data = np.frombuffer(rare.encode(), np.uint8)
+    assert models.probability(character_runs(data, np.array([0, len(data)]))[0][3:-1]).min() > 0.2
