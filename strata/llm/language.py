@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 
 from strata.llm.batches import map_batches, text_chunks
 
-#: Languages learned at most, the most frequent first, so that the model stays small enough to send to every task.
-KEPT_LANGUAGES = 200
 ORDER = 4
 DISCOUNT = 0.75
 #: Characters of evidence that a score stands for.
 SCORED_CHARACTERS = 20
-#: About so many training texts set the highest entropy that is accepted, at this share of each language's texts.
-CALIBRATION_TEXTS, ACCEPTED_SHARE = 2000, 0.995
+#: The highest entropy that is accepted is the one that this share of a language's training texts stays within.
+ACCEPTED_SHARE = 0.995
 UNKNOWN = "und"
 _SIXTEEN = np.uint64(16)
 
@@ -160,16 +158,15 @@ class LanguageModels:
 def fit_languages(docs: DataFrame, text: str = "text", language: str = "lang") -> LanguageModels:
     """Learn a model for each language named in the training texts; null languages are left out."""
     counts = count_runs(docs, text, language).toArrow().combine_chunks()
-    sizes = counts.group_by("language").aggregate([("n", "sum")]).sort_by([("n_sum", "descending")])
-    languages = sorted(sizes["language"].to_pylist()[:KEPT_LANGUAGES])
-    own = pc.index_in(counts["language"], pa.array(languages, pa.string())).fill_null(-1).to_numpy()
+    languages = sorted(pc.unique(counts["language"]).to_pylist())
+    own = pc.index_in(counts["language"], pa.array(languages, pa.string())).to_numpy()
+    order = np.argsort(own, kind="stable")
+    cuts = np.searchsorted(own[order], np.arange(len(languages) + 1))
     runs, n = counts["run"].to_numpy().view(np.uint64), counts["n"].to_numpy()
-    models = LanguageModels(languages, [LanguageModel.of(runs[own == i], n[own == i]) for i in range(len(languages))])
+    models = LanguageModels(languages, [LanguageModel.of(runs[order[a:b]], n[order[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
     if languages:
-        total = docs.count()
-        place = F.pmod(F.xxhash64(text, F.lit("limits")), F.lit(1 << 30)) / (1 << 30)
-        sample = identify_languages(docs.filter(F.col(language).isNotNull() & (place < CALIBRATION_TEXTS / max(1, total))), models, text, keep=[language])
-        own = sample.filter(F.col(language) == F.col("lang_pred")).groupBy(language).agg(F.percentile_approx("entropy", ACCEPTED_SHARE).alias("limit"))
+        scored = identify_languages(docs.filter(F.col(language).isNotNull()), models, text, keep=[language])
+        own = scored.filter(F.col(language) == F.col("lang_pred")).groupBy(language).agg(F.percentile_approx("entropy", ACCEPTED_SHARE).alias("limit"))
         models.limits = {r[language]: r["limit"] for r in own.collect()}
     return models
 

@@ -44,3 +44,13 @@ def test_rare_characters_of_a_language_with_many_runs_are_learned(spark):
     models = fit_languages(spark.createDataFrame([(common, "x"), (common, "x"), (rare, "x")], "text string, lang string"))
     data = np.frombuffer(rare.encode(), np.uint8)
     assert models.probability(character_runs(data, np.array([0, len(data)]))[0][3:-1]).min() > 0.2
+
+
+def test_every_language_is_learned_and_has_a_limit(spark):
+    """Made-up languages of four letters each, all rare but one."""
+    rare = [(" ".join(chr(0x4E00 + 4 * i + j) * 3 for j in range(4)), f"r{i:03d}") for i in range(220)]
+    often = spark.range(40_000).selectExpr("concat('kato miru ', id) AS text", "'often' AS lang")
+    models = fit_languages(often.unionAll(spark.createDataFrame(rare, "text string, lang string")))
+    assert models.languages == ["often", *(lang for _, lang in rare)] == list(sorted(models.limits))
+    found = identify_languages(spark.createDataFrame(rare, "text string, truth string"), models).collect()
+    assert len(found) == 220 and all(r.lang_pred == r.truth and r.accepted for r in found)
