@@ -2,6 +2,7 @@
 
 Byte-level tokenizers split a text by a fixed pattern and encode each piece on its own.  Here numpy finds the pieces of many
 texts at once, and the library encodes each distinct piece only once per worker; the ids are those of encoding every text whole.
+Texts that spell one of the file's added tokens, such as ``<|endoftext|>``, are in fact encoded whole.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from strata.llm.batches import _RADIX, _powers, mix, text_chunks
 
@@ -86,29 +88,39 @@ def _byte_signs() -> np.ndarray:
 
 
 class Encoder:
-    """Encodes batches of texts with one tokenizer file; texts that spell special tokens stay ordinary text."""
+    """Encodes batches of texts with one tokenizer file; added tokens that a text spells get their own ids."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             setup = json.load(file)
         splitter = setup.get("pre_tokenizer") or {}
         self.by_pieces = not setup.get("normalizer") and splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space") and splitter.get("use_regex", True)
+        self.added = [token["content"] for token in setup.get("added_tokens") or []]
         self.model, self.signs = self.tokenizer.model, _byte_signs()
         self.known: dict[int, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids (uint32) of each text in order; null counts as empty."""
-        if not self.by_pieces:
-            for text in texts.fill_null("").to_pylist():
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        texts = texts.fill_null("")
+        whole = np.full(len(texts), not self.by_pieces)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        if whole.all():
+            yield from map(self._encode_whole, texts)
             return
-        for _, _, data, offsets in text_chunks(texts):
-            yield from self._encode_chunk(data, offsets)
+        rest = pc.if_else(pa.array(whole), "", texts) if whole.any() else texts
+        row = 0
+        for _, _, data, offsets in text_chunks(rest):
+            for ids in self._encode_chunk(data, offsets):
+                yield self._encode_whole(texts[row]) if whole[row] else ids
+                row += 1
+
+    def _encode_whole(self, text: pa.Scalar) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
 
     def _encode_chunk(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         if not len(data):

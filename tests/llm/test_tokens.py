@@ -5,14 +5,17 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from strata.llm.packing import pack_documents, plan_sequences
 from strata.llm.token_files import Codebook, code_lengths, read_token_files, read_token_ids, token_file_folder, write_token_files
 from strata.llm.tokens import default_tokenizer, encoder
 
+TOKENIZER = Tokenizer.from_file(default_tokenizer())
+
 
 def plain_ids(text: str) -> list[int]:
-    return encoder(default_tokenizer()).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return TOKENIZER.encode(text or "", add_special_tokens=False).ids
 
 
 @settings(max_examples=300, deadline=None)
@@ -21,6 +24,12 @@ def test_pieces_give_the_ids_of_whole_texts(texts):
     assert [x.tolist() for x in encoder(default_tokenizer()).encode(pa.array(texts, pa.string()))] == [plain_ids(t) for t in texts]
 
 
+def test_added_tokens_in_a_text_get_their_own_ids():
+    texts = ["a <|endoftext|> b", None, "plain text", "<|endoftext|>", "", "<|endoftext|><|endoftext|>x", "<|endoftext", "it's"]
+    found = [x.tolist() for x in encoder(default_tokenizer()).encode(pa.array(texts, pa.string()))]
+    assert found == [plain_ids(t) for t in texts] and found[0] == [64, 220, 50256, 275]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(1, 10**9), min_size=1, max_size=300), st.data())
 def test_codes_are_short_prefix_free_and_decode(counts, data):
