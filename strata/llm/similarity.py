@@ -238,11 +238,10 @@ def _links(sets: DataFrame) -> DataFrame:
     return guests.unionAll(hosts).unionAll(own).groupBy("block", "host").applyInPandas(_open_block, "a bigint, b bigint")
 
 
-def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Join a table with itself on similar texts and return each document's class, not the pairs.
+def _classes(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """For each row: ``key``, ``n_shingles``, ``set_id``, the ``class`` of sets that its own is linked to, and the smallest key there, ``low``.
 
-    Returns for each row ``key`` (an integer or null), ``n_shingles`` and ``component_id``, the smallest key that can be reached by
-    links (null if all reached have none).  Null, empty and blank texts have no shingles and are linked with nothing; rows of equal text are linked.
+    The last three are null for a text without words.
     """
     marks = saved(shingle_marks(docs, key, text), "marks")
     sets = marks.filter("set_id is not null").groupBy("set_id").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
@@ -255,13 +254,49 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = connected_components(_links(likely))
     joined = sets.join(links.select(F.col("node").alias("set_id"), "component"), "set_id")
     lowest = joined.groupBy("component").agg(F.min("key").alias("low"))
-    moved = joined.join(lowest, "component").select("set_id", "low")
-    classes = sets.join(moved, "set_id", "left").select("set_id", F.coalesce("low", "key").alias("low"))
-    return marks.join(classes, "set_id", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("low", "key").alias("component_id"))
+    moved = joined.join(lowest, "component").select("set_id", "component", "low")
+    classes = sets.join(moved, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("class"), F.coalesce("low", "key").alias("low"))
+    return marks.join(classes, "set_id", "left")
+
+
+def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Join a table with itself on similar texts and return each document's class, not the pairs.
+
+    Returns for each row ``key`` (an integer or null), ``n_shingles`` and ``component_id``, the smallest key that can be reached by
+    links (null if all reached have none).  Null, empty and blank texts have no shingles and are linked with nothing; rows of equal text are linked.
+    """
+    return _classes(docs, key, text).select(F.col("key").alias(key), "n_shingles", F.coalesce("low", "key").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep the document with the smallest key of every class of similar documents; those without a key all stay."""
-    classes = link_documents(docs, key, text)
-    gone = saved(classes.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("__key")).distinct(), "near-copies")
-    return docs.join(_sent_if_few(gone), F.col(f"`{key}`") == F.col("__key"), "left_anti")
+    """Keep one document of every class of similar documents, one with the smallest key; those without words all stay.
+
+    A key that only one row has tells whether that row goes.  Rows that share a key or have none are told apart by their texts.
+    """
+    rows = _classes(docs, key, text).groupBy("key", "set_id").agg(F.count("*").alias("n"), F.first("class").alias("class"))
+    rows = saved(rows, "keyed-sets")
+    rank = F.struct(F.col("key").isNull().alias("none"), "key", "set_id")
+    first = rows.filter("set_id is not null").groupBy("class").agg(F.min(rank).alias("first"))
+    first = saved(first.select("first.key", "first.set_id"), "first-of-each")
+    stays = first.select("set_id", F.col("key").alias("own"), F.lit(True).alias("stays"))
+    rows = rows.join(stays, ["set_id"], "left").withColumn("stays", F.col("set_id").isNull() | (F.col("stays").isNotNull() & F.col("key").eqNullSafe(F.col("own"))))
+    keys = rows.groupBy("key").agg(F.sum("n").alias("n"), F.bool_or("stays").alias("stays"))
+    keys = saved(keys.filter("key is null or n > 1 or not stays"), "keys-to-check")
+    own = F.col(f"`{key}`").cast("bigint")
+    clear = docs.join(_sent_if_few(keys.select(F.col("key").alias("__key"))), own.eqNullSafe(F.col("__key")), "left_anti")
+    mixed = keys.filter("stays").select(F.col("key").alias("__key"))
+    if mixed.isEmpty():
+        return clear
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [_set_id(s) if len(s) else None for s in shingle_sets(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *batch.columns[1:]], names=["set_id", "key", "row"])
+
+    unclear = docs.join(_sent_if_few(mixed), own.eqNullSafe(F.col("__key")), "left_semi")
+    unclear = unclear.select(F.col(f"`{text}`").alias("text"), own.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    schema = unclear.select(F.lit(None).cast("bigint").alias("set_id"), "key", "row").schema
+    marked = saved(map_batches(unclear, mark, schema), "rows-to-check")
+    chosen = marked.join(first.withColumnRenamed("key", "own"), "set_id").filter(F.col("key").eqNullSafe(F.col("own")))
+    chosen = chosen.groupBy("set_id").agg(F.min_by("row", F.xxhash64("row")).alias("row"))
+    return clear.unionAll(marked.filter("set_id is null").select("row.*")).unionAll(chosen.select("row.*"))

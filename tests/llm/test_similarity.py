@@ -42,10 +42,19 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block):
 def test_odd_rows(odd_docs, no_docs):
     rows = link_documents(odd_docs).collect()
     assert len(rows) == 10 and all(r.component_id == r.doc_id for r in rows)
-    assert one_of_each(odd_docs).count() == 10 and one_of_each(odd_docs).columns == odd_docs.columns
+    assert one_of_each(odd_docs).count() == 9 and one_of_each(odd_docs).columns == odd_docs.columns
     assert link_documents(no_docs).count() == 0
 
 
+def test_one_row_of_each_class_stays_whatever_the_keys(spark):
+    """Made-up rows: repeated ones, copies without a key, and one key with two texts."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(1, a), (1, a), (2, a + " more"), (None, a), (3, b), (3, b.upper()), (None, c), (None, c), (None, c + " more"), (4, d), (2, "another text"), (5, d), (None, None), (6, ""), (6, "")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    found = sorted((r.doc_id or 0, (r.text or "").lower().removesuffix(" more")) for r in kept)
+    assert found == sorted([(1, a), (3, b), (0, c), (4, d), (2, "another text"), (0, ""), (6, ""), (6, "")])
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(60, 50), (50, 50)], "a bigint, b bigint")
     assert {r.node: r.component for r in connected_components(edges).collect()} == {**dict.fromkeys(range(1, 41), 1), 50: 50, 60: 50}
