@@ -29,7 +29,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace passwords, keys and other secrets by a mark."""
-    ratios = secret_scan.fit_models(secret_scan.labelled_samples(secret_scan.sample_documents(docs)))
+    ratios = secret_scan.fit_models(secret_scan.labelled_samples(docs))
     masked = secret_scan.redact(secret_scan.find_secrets(docs, ratios)).select(docs.columns)
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 

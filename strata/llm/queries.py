@@ -51,7 +51,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document: how many of each known form, and where all of them are."""
     docs = _table(spark, folder).select("doc_id", "text")
-    ratios = secret_scan.fit_models(secret_scan.labelled_samples(secret_scan.sample_documents(docs)))
+    ratios = secret_scan.fit_models(secret_scan.labelled_samples(docs))
     found = secret_scan.find_secrets(docs, ratios)
     ranks = F.transform("known", lambda s: s["rank"])
     counts = [F.size(F.filter(ranks, lambda r: r == rank)).cast("bigint").alias(f"n_{kind}") for rank, kind in enumerate(secret_scan.KINDS[:3])]

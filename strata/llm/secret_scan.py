@@ -26,8 +26,6 @@ LEAST_VALUE = 12
 LEAST_RATIO = 0.35
 #: Pairs' worth of trust in single characters.
 UNSEEN = 5
-#: About so many documents give samples for the models.
-SAMPLED_DOCUMENTS = 20_000
 _SPAN = "array<struct<start:int,rank:int,end:int,match:string>>"
 
 
@@ -127,9 +125,3 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataF
 
     clean = F.aggregate("secrets", start, step, lambda s: F.concat(s["out"], F.substring(own, s["at"] + 1, F.length(own))))
     return docs.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(own))
-
-
-def sample_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """About ``SAMPLED_DOCUMENTS`` of the documents, picked by a hash of their text."""
-    place = F.pmod(F.xxhash64(F.col(f"`{text}`"), F.lit("samples")), F.lit(1 << 30)) / (1 << 30)
-    return docs.filter(place < SAMPLED_DOCUMENTS / max(1, docs.count()))

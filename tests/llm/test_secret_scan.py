@@ -2,6 +2,7 @@ import random
 import re
 import string
 
+import corpus_pipeline
 from strata.llm.secret_scan import find_secrets, fit_models, labelled_samples, redact, span_list
 
 # All passwords, tokens and keys here are made up for the tests.
@@ -31,3 +32,14 @@ def test_documents_give_samples_of_both_kinds(spark, no_docs):
     docs = spark.createDataFrame([(f"secret: {KEY}",), ("ordinary_identifier here",)], "text string")
     assert {(r.value, r.label) for r in labelled_samples(docs).collect()} == {(KEY, 1), ("ordinary_identifier", 0)}
     assert set(fit_models(labelled_samples(no_docs))) == {0.0}
+
+
+def test_known_secrets_in_one_of_very_many_documents_are_learned_from(spark):
+    rng = random.Random(5)
+    known = " ".join(f"token={random_string(rng)}" for _ in range(300))
+    loose = f"see {random_string(rng)} now"
+    words = "Alpha_Bravo_Charlie_Delta_Echo_Foxtrot_Golf_Hotel_India_Juliett_Kilo_Lima_Mike_November_Oscar_Papa_Quebec_Romeo_Sierra_Tango_Uniform_Victor_Whiskey_Xray_Yankee_Zulu_jazz_0_1_2_3_4_5_6_7_8_9_"
+    often = spark.range(200_000).selectExpr(f"concat('{words} ', id) AS text")
+    docs = often.unionAll(spark.createDataFrame([(known,), (loose,)], "text string"))
+    masked = corpus_pipeline.mask_secrets(spark, docs, "")
+    assert masked.filter("text LIKE 'see %'").first()["text"] == "see [secret] now"
