@@ -60,14 +60,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers_of(_RADIX, n), _powers_of(_RADIX_INVERSE, n)
 
 
-def _byte_values() -> np.ndarray:
-    """A random-looking value for each byte; A-Z share those of a-z."""
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_RADIX))
-    values[65:91] = values[97:123]
-    return values
-
-
-_VALUES = _byte_values()
+#: A random-looking value for each byte, to hash words exactly as they are; and the same with A-Z as a-z.
+EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_RADIX))
+FOLDED = EXACT.copy()
+FOLDED[65:91] = EXACT[97:123]
 
 
 def byte_class(separators: Callable[[int], bool]) -> np.ndarray:
@@ -98,10 +94,10 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         at = end
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = SPACED_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = SPACED_WORDS, values: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Find the words of several texts at once.
 
-    Returns a 64-bit hash of each word (A-Z as a-z), its first byte and end byte, and each text's first word (one more than texts).
+    Returns a 64-bit hash of each word (A-Z as a-z by default), its first byte and end byte, and each text's first word (one more than texts).
     A word's hash is a polynomial over its bytes, taken from one running sum over all of them.
     """
     n = len(data)
@@ -115,7 +111,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = SPAC
     begins[cuts], ends[cuts - 1] = inside[cuts], inside[cuts - 1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
     up, down = _powers(1 << max(20, int(n).bit_length()))
-    terms = _VALUES[data]
+    terms = values[data]
     terms *= up[:n]
     sums = np.cumsum(terms, dtype=np.uint64)
     hashes = mix((sums[ends] - sums[begins] + terms[begins]) * down[begins])

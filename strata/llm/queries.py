@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, fingerprints, language, packing, quality, secret_scan, sharding, similarity, token_files, toxicity
+from strata.llm import decontamination, fingerprints, language, packing, quality, quality_rules, secret_scan, sharding, similarity, token_files, toxicity
 from strata.llm.tables import LEAST
 
 #: The shards that documents are dealt to, and the one whose loss the report shows.
@@ -93,3 +93,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies: documents sharing 75 % of their five-word shingles, directly or through others."""
     return similarity.link_documents(_table(spark, folder))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's length, symbols and repetition, and whether it passes the fixed rules and the bands of its language."""
+    judged = quality_rules.judge_documents(_table(spark, folder), keep=["doc_id"])
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "chars_per_token", "fallback_share", "entropy")
