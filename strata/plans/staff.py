@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import text_to_whole_number
+from strata.operators.hierarchy import totals_below
 from strata.operators.joins import lookup_join, with_unique_names
 from strata.sources.files import read_named, save_table
 from strata.workspace import new_dir
@@ -34,6 +35,20 @@ STAFF_DEPT_SQL = {
     "saved": f"SELECT s.*, d.dept_name, d.dept_id AS dept_id_right FROM staff s LEFT JOIN departments d ON {_DUCK_KEY} = d.dept_id",
 }
 
+# Walks every chain row by row, so it suits small tables only.
+STAFF_MANAGER_SPAN_SQL = """
+WITH RECURSIVE links AS (
+  SELECT s.emp_id AS emp, m.emp_id AS boss, CASE WHEN s.salary = -1 THEN 0 ELSE s.salary END AS pay
+  FROM staff s JOIN staff m ON s.superior_emp_id = m.emp_id AND s.emp_id <> m.emp_id AND s.superior_emp_id <> -1),
+reports AS (
+  SELECT emp, boss, pay FROM links
+  UNION
+  SELECT r.emp, l.boss, r.pay FROM reports r JOIN links l ON r.boss = l.emp)
+SELECT m.emp_id, m.name, (SELECT count(*) FROM links l WHERE l.boss = m.emp_id) AS direct_reports,
+       count(*) AS total_reports, CAST(sum(r.pay) AS BIGINT) AS reports_salary
+FROM reports r JOIN staff m ON r.boss = m.emp_id WHERE r.emp <> r.boss GROUP BY m.emp_id, m.name
+"""
+
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_named(spark, folder, "staff"), read_named(spark, folder, "departments")
@@ -82,3 +97,14 @@ def staff_dept_saved_join(spark: SparkSession, folder: str) -> DataFrame:
     result = joined.select(*STAFF_COLUMNS, "dept_name", "dept_id_right")
     path = new_dir(spark, "staff_dept_saved")
     return save_table(result, "staff_dept_" + path.rsplit("-", 1)[-1], path)
+
+
+def staff_manager_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Every manager's direct reports, all reports at any depth, and what those are known to earn."""
+    staff = read_named(spark, folder, "staff")
+    # A salary of -1 is unknown, and a superior of -1 is none.
+    pay = F.when(F.col("salary") == -1, 0).otherwise(F.coalesce("salary", F.lit(0)))
+    people = staff.select("emp_id", F.nullif("superior_emp_id", F.lit(-1)).alias("superior"), pay.alias("pay"))
+    spans = totals_below(people, "emp_id", "superior", "pay")
+    spans = spans.select("emp_id", F.col("direct").alias("direct_reports"), F.col("below").alias("total_reports"), F.col("pay_below").alias("reports_salary"))
+    return spans.join(staff.select("emp_id", "name"), "emp_id").select("emp_id", "name", "direct_reports", "total_reports", "reports_salary")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions.numeric import round_half_away, whole_number_between
 from strata.functions.text import lower_case
@@ -12,13 +13,15 @@ from strata.functions.udfs import minutes_between_udf
 from strata.operators import layout
 from strata.operators.dedupe import dedupe_rows, row_counts_by
 from strata.sources import snapshots as snap
-from strata.sources.files import read_named, read_partitioned, write_partitioned
+from strata.sources.files import read_named, read_partitioned, replace_partitions, write_partitioned
 from strata.workspace import new_dir
 
 PICKUP = "Trip_Pickup_DateTime"
 DROPOFF = "Trip_Dropoff_DateTime"
 COORDINATES = ["Start_Lon", "Start_Lat", "End_Lon", "End_Lat"]
 NO_PASSENGERS = "Passenger_Count = 0"
+# Months whose trips were delivered a second time, without repeated rows.
+CORRECTED_MONTHS = ["2009-01", "2009-02", "2009-03"]
 # Lower-case payment types of the export and the name each is reported under.
 PAYMENTS = [("cash", "Cash"), ("credit", "Credit"), ("no charge", "No Charge"), ("dispute", "Dispute")]
 
@@ -74,6 +77,12 @@ SELECT CAST(date_trunc('month', Trip_Pickup_DateTime) AS DATE) AS pickup_month,
 FROM ({TRIPS_CLEAN_SQL}) GROUP BY ALL
 """
 TRIPS_TABLE_SQL = "SELECT * FROM taxi_trips"
+TRIPS_MONTH_RELOAD_SQL = f"""
+WITH months AS (SELECT strftime({_DUCK_TS.format(c='Trip_Pickup_DateTime')}, '%Y-%m') AS pickup_month, * FROM taxi_trips)
+SELECT * FROM months WHERE coalesce(pickup_month NOT IN ('2009-01', '2009-02', '2009-03'), true)
+UNION ALL
+SELECT DISTINCT * FROM months WHERE pickup_month IN ('2009-01', '2009-02', '2009-03')
+"""
 TRIPS_DELETE_NO_PASSENGERS_SQL = "SELECT * FROM taxi_trips WHERE NOT coalesce(Passenger_Count = 0, false)"
 TRIPS_MARK_NO_PASSENGERS_SQL = """
 SELECT * REPLACE (CASE WHEN Passenger_Count = 0 THEN -1.0 ELSE Passenger_Count END AS Passenger_Count)
@@ -215,8 +224,7 @@ def trips_vendor_partitioned_write(spark: SparkSession, folder: str) -> DataFram
 def trips_vendor_lookup(spark: SparkSession, folder: str, vendor: str = "VTS") -> DataFrame:
     """Zero-passenger trips of one vendor, reading only that vendor's folder."""
     path, trips = write_by_vendor(spark, folder)
-    data = read_partitioned(spark, path, trips.schema)
-    return data.where((F.col("vendor_name") == vendor) & F.expr(NO_PASSENGERS))
+    return read_partitioned(spark, path, trips.schema, only={"vendor_name": vendor}).where(NO_PASSENGERS)
 
 
 def trips_vendor_lookup_unpartitioned(spark: SparkSession, folder: str, vendor: str = "VTS", n: int = 8) -> DataFrame:
@@ -228,6 +236,32 @@ def trips_vendor_lookup_unpartitioned(spark: SparkSession, folder: str, vendor:
     return data.where((F.col("vendor_name") == vendor) & F.expr(NO_PASSENGERS))
 
 
+def pickup_month() -> Column:
+    """The month of a trip as ``yyyy-MM``; NULL if its pickup time can't be read."""
+    return F.when(parse_datetime_text(PICKUP).isNotNull(), F.left(PICKUP, F.lit(7)))
+
+
+def deliver_months(trips: DataFrame, path: str) -> None:
+    """Take a delivery of whole months into the trip table at ``path``: it replaces their rows and no others.
+
+    Trips without a readable pickup time form a delivery of their own.  Delivering a month again with the same rows changes nothing.
+    """
+    replace_partitions(trips.select(pickup_month().alias("pickup_month"), "*"), path, ["pickup_month"])
+
+
+def trips_month_reload(spark: SparkSession, folder: str, corrected: list[str] = CORRECTED_MONTHS) -> DataFrame:
+    """The trip table after every month was delivered, and the corrected ones once more without repeated rows."""
+    trips = read_trips(spark, folder)
+    path = new_dir(spark, "trips_by_month")
+    for (month,) in trips.select(pickup_month()).distinct().collect():
+        # The text itself is tested too, so that the scan can skip other months.
+        starts = F.lit(True) if month is None else F.col(PICKUP).startswith(month)
+        deliver_months(trips.where(starts & pickup_month().eqNullSafe(F.lit(month))), path)
+    for month in corrected:
+        deliver_months(dedupe_rows(trips.where(F.col(PICKUP).startswith(month) & (pickup_month() == month))), path)
+    return read_partitioned(spark, path, StructType([StructField("pickup_month", StringType()), *trips.schema]))
+
+
 def trips_layout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, files and bytes per vendor folder of the vendor-partitioned dataset."""
     path, trips = write_by_vendor(spark, folder)

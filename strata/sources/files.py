@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,10 +17,25 @@ def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Folder names can't tell an empty text from a missing one, so a text column stays in the files, and its folders carry a
+# marked copy of it.
+FOLDER_SUFFIX = "__folder"
+
+
+def _folder_text(value: Column) -> Column:
+    return F.concat(F.lit("_"), value)
+
+
+def _with_folder_keys(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
+    texts = [c for c in by if isinstance(df.schema[c].dataType, StringType)]
+    keyed = df.withColumns({c + FOLDER_SUFFIX: _folder_text(F.col(c)) for c in texts})
+    return keyed, [c + FOLDER_SUFFIX if c in texts else c for c in by]
+
+
 def write_partitioned(
-    df: DataFrame, path: str, by: list[str], mode: str = "errorifexists", tasks: int | None = None
+    df: DataFrame, path: str, by: list[str], mode: str = "errorifexists", tasks: int | None = None, rows_per_file: int = 0
 ) -> None:
-    """One folder per value of ``by`` (NULL goes to the default partition folder).
+    """One folder per value of ``by``; NULL and the empty text have folders of their own.
 
     Rows are grouped by the partition columns before writing, so each task
     writes few folders and folders get few files.  By default this is a
@@ -28,21 +43,41 @@ def write_partitioned(
     ones and splitting a value that holds a large share of the rows over
     several tasks.  With ``tasks``, rows are range-partitioned on the
     partition columns plus a hash of the whole row into exactly that many.
+    ``rows_per_file`` bounds the files' rows unless it is 0.
     """
+    keyed, keys = _with_folder_keys(df, by)
     if tasks is None:
-        clustered = df.hint("rebalance", *by)
+        clustered = keyed.hint("rebalance", *keys)
     else:
         spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        clustered = df.repartitionByRange(tasks, *[F.col(c).asc_nulls_first() for c in by], spread)
-    clustered.write.mode(mode).partitionBy(*by).parquet(path)
+        clustered = keyed.repartitionByRange(tasks, *[F.col(c).asc_nulls_first() for c in keys], spread)
+    clustered.write.mode(mode).option("maxRecordsPerFile", rows_per_file).partitionBy(*keys).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a partitioned dataset; with ``schema``, partition values get the given types and order."""
-    if schema is None:
-        return spark.read.parquet(path)
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
+    """Replace the folders of those values of ``by`` that occur in ``df``; files of all other values stay as they are.
+
+    The first delivery creates the dataset.  One without rows changes nothing.
+    """
+    keyed, keys = _with_folder_keys(df, by)
+    writer = keyed.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*keys).parquet(path)
+
+
+def read_partitioned(
+    spark: SparkSession, path: str, schema: StructType | None = None, only: dict[str, object] | None = None
+) -> DataFrame:
+    """Read a partitioned dataset; with ``schema``, columns get the given types and order.
+
+    ``only`` maps partition columns to the value wanted (None for NULL), and only the folders of those values are read.
+    """
+    df = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
+    for name, value in (only or {}).items():
+        df = df.where(F.col(name).eqNullSafe(F.lit(value)))
+        if name + FOLDER_SUFFIX in df.columns:
+            df = df.where(F.col(name + FOLDER_SUFFIX).eqNullSafe(_folder_text(F.lit(value).cast("string"))))
+    names = [c for c in df.columns if not c.endswith(FOLDER_SUFFIX)] if schema is None else schema.fieldNames()
+    return df.select(*[F.col(name) for name in names])
 
 
 # CSV options that make a round trip lossless: NULL is written as an empty
