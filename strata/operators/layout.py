@@ -106,18 +106,17 @@ def files_to_scan(stats: DataFrame, box: dict[str, tuple[float, float]]) -> Data
     return stats.withColumn("overlaps", F.coalesce(cond, F.lit(False)))
 
 
-def layout_report(spark: SparkSession, path: str, partition_col: str, schema=None) -> DataFrame:
-    """Per partition value: ``row_count``, ``files`` and ``bytes`` of a partitioned dataset.
+def layout_report(spark: SparkSession, path: str, by: list[str], schema=None) -> DataFrame:
+    """Per value of the partition columns ``by``: ``row_count``, ``files`` and ``bytes`` of a partitioned dataset.
 
     With ``schema`` the partition values keep their declared type instead of
     the type inferred from folder names.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(path)
-    per_file = df.groupBy(
-        F.col(partition_col), F.col("_metadata.file_path").alias("_file")
-    ).agg(F.count(F.lit(1)).alias("_rows"), F.max("_metadata.file_size").alias("_bytes"))
-    return per_file.groupBy(partition_col).agg(
+    per_file = reader.parquet(path).groupBy(*by, F.col("_metadata.file_path").alias("_file")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_metadata.file_size").alias("_bytes")
+    )
+    return per_file.groupBy(*by).agg(
         F.sum("_rows").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("files"),
         F.sum("_bytes").cast("bigint").alias("bytes"),

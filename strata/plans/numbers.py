@@ -91,7 +91,7 @@ def _numbers(spark: SparkSession, folder: str) -> DataFrame:
 def create_number_table(spark: SparkSession, folder: str) -> str:
     """Version 0 of a versioned number table partitioned by ``part``; returns its root."""
     root = new_dir(spark, "number_table")
-    snap.write_version(_numbers(spark, folder), root, mode="overwrite", partition_by=["part"])
+    snap.write_version(_numbers(spark, folder), root, partition_by=["part"])
     return root
 
 
@@ -156,6 +156,21 @@ def number_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return snap.read_version(spark, root)
 
 
+def number_compaction(spark: SparkSession, folder: str, target_bytes: int = 64 << 20, least_files: int = 4) -> DataFrame:
+    """Merge each part's small files as version 1: rows, and files before and after, for each part.
+
+    Version 0 has at least ``least_files`` files a part, each with every fourth of its rows or so.
+    """
+    root = new_dir(spark, "number_table")
+    numbers = _numbers(spark, folder)
+    smallest = numbers.groupBy("part").count().agg(F.min("count")).first()[0] or 0
+    snap.write_version(numbers, root, partition_by=["part"], rows_per_file=max(1, smallest // least_files))
+    snap.compact(spark, root, target_bytes)
+    before, after = (snap.version_layout(spark, root, version) for version in (0, 1))
+    before = before.select("part", "row_count", F.col("files").alias("files_before"))
+    return before.join(after.select("part", F.col("files").alias("files_after")), "part")
+
+
 def number_bucket_audit(spark: SparkSession, folder: str) -> DataFrame:
     """After the delete and the update: rows, misplaced rows and a sum of squares per number modulo 10."""
     root = run_change_sequence(spark, folder, restore=False)

@@ -265,7 +265,7 @@ def trips_month_reload(spark: SparkSession, folder: str, corrected: list[str] =
 def trips_layout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, files and bytes per vendor folder of the vendor-partitioned dataset."""
     path, trips = write_by_vendor(spark, folder)
-    return layout.layout_report(spark, path, "vendor_name", trips.schema)
+    return layout.layout_report(spark, path, ["vendor_name"], trips.schema)
 
 
 def trips_repartitioned_write(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
@@ -338,7 +338,9 @@ def trips_zorder_skipping(spark: SparkSession, folder: str, n: int = 16, share:
     return results[0].unionByName(results[1])
 
 
-def compact_trip_table(spark: SparkSession, root: str, target_bytes: int) -> DataFrame:
-    """Compact a versioned, vendor-partitioned trip table and read the new version back."""
+def trips_compaction(spark: SparkSession, folder: str, target_bytes: int = 256 * 1024, rows_per_file: int = 200) -> DataFrame:
+    """Write the trip table by vendor in many small files, merge them into files near a target size, and read that version back."""
+    root = new_dir(spark, "trip_table")
+    snap.write_version(read_trips(spark, folder), root, partition_by=["vendor_name"], rows_per_file=rows_per_file)
     snap.compact(spark, root, target_bytes)
     return snap.read_version(spark, root)

@@ -26,7 +26,8 @@ def _folder_text(value: Column) -> Column:
     return F.concat(F.lit("_"), value)
 
 
-def _with_folder_keys(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
+def with_folder_keys(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add what names the folders of partition columns ``by``, and say which columns those are."""
     texts = [c for c in by if isinstance(df.schema[c].dataType, StringType)]
     keyed = df.withColumns({c + FOLDER_SUFFIX: _folder_text(F.col(c)) for c in texts})
     return keyed, [c + FOLDER_SUFFIX if c in texts else c for c in by]
@@ -45,7 +46,7 @@ def write_partitioned(
     partition columns plus a hash of the whole row into exactly that many.
     ``rows_per_file`` bounds the files' rows unless it is 0.
     """
-    keyed, keys = _with_folder_keys(df, by)
+    keyed, keys = with_folder_keys(df, by)
     if tasks is None:
         clustered = keyed.hint("rebalance", *keys)
     else:
@@ -59,7 +60,7 @@ def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
 
     The first delivery creates the dataset.  One without rows changes nothing.
     """
-    keyed, keys = _with_folder_keys(df, by)
+    keyed, keys = with_folder_keys(df, by)
     writer = keyed.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*keys).parquet(path)
 

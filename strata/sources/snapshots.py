@@ -1,48 +1,37 @@
-"""Versioned Parquet tables with copy-on-write at file granularity.
-
-A table at ``root`` keeps:
-
-* ``data/snapshot_write=<id>/[<partition folders>/]*.parquet`` -- data files,
-  never modified once written;
-* ``_manifest/v<N>-<id>/`` -- the data files (path, bytes) making up version N;
-* ``_history/<N>.json`` -- a small entry describing version N and naming its
-  manifest.
-
-A change rewrites only the files holding affected rows: a delete or update
-first finds, with a pushed-down filter, which files contain matching rows,
-rewrites just those, and the new manifest is the old one minus those files
-plus the rewritten ones.  A restore writes no data at all: it commits a
-manifest equal to an old version's.  The history entry is created last, and
-only if no entry for that version exists yet, so a write that fails earlier
-stays invisible and two writers cannot both commit the same version.
-
-Reading a version lists its manifest on the driver (as any file-based table
-does when planning a scan); no row data passes through the driver.
+"""Versioned Parquet tables: every version is a plain Parquet dataset, and one history row says what it is.
+
+A change reads the current version, applies a filter, an expression or a join,
+and writes the result as the next version's folder; Spark plans it like any
+other job.  A version can be read by its number for as long as its folder
+exists.  Its history row is written last, so a write that fails before is never
+seen, and only if no row of that version exists, so two writers can't both
+commit it.  Restoring a version writes no data: the new history row names the
+old folder.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from strata.operators.changes import matches, update_where
+from strata.operators.changes import delete_where, matches, update_where
 from strata.operators.dedupe import latest_per_key
-from strata.workspace import fs_and_path, create_text_file, new_dir, path_exists, read_text_file
-
-WRITE_COL = "snapshot_write"
-FILE_COL = "_file"
+from strata.operators.layout import layout_report
+from strata.sources.files import read_partitioned, with_folder_keys, write_partitioned
+from strata.workspace import create_text_file, path_exists, stored
 
 HISTORY_SCHEMA = (
-    "version bigint, operation string, parameters string, row_count bigint, affected_rows bigint, "
-    "metrics string, committed_at timestamp, table_schema string, partition_by string"
+    "version bigint, operation string, parameters string, row_count bigint, affected_rows bigint, metrics string, "
+    "committed_at timestamp, folder string, table_schema string, partition_by array<string>"
 )
-HISTORY_FIELDS = [part.split()[0] for part in HISTORY_SCHEMA.split(", ")]
-TIME_FORMAT = "%Y-%m-%dT%H:%M:%S.%f"
+TIME_FORMAT = "%Y-%m-%dT%H:%M:%S.%fZ"
 
 
 class VersionError(ValueError):
@@ -53,427 +42,182 @@ class ConcurrentCommitError(RuntimeError):
     """Another writer committed the same version first."""
 
 
-def _history_path(root: str) -> str:
-    return f"{root}/_history"
-
-
-def _entry_path(root: str, version: int) -> str:
-    return f"{_history_path(root)}/{version:020d}.json"
-
-
-def _new_manifest_path(root: str, version: int) -> str:
-    """A fresh manifest folder: concurrent writers of one version never overwrite each other's."""
-    return f"{root}/_manifest/v{version:020d}-{uuid.uuid4().hex}"
-
-
-def _state(spark: SparkSession, root: str) -> dict:
-    """All history entries by version (empty for a new table).
-
-    Entries are tiny JSON files, one per version, read on the driver like
-    any table log; no row data is involved.
-    """
-    fs, jpath = fs_and_path(spark, _history_path(root))
-    if not fs.exists(jpath):
-        return {}
-    state = {}
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if not name.endswith(".json"):
-            continue
-        entry = json.loads(read_text_file(spark, status.getPath().toString()))
-        entry["committed_at"] = datetime.strptime(entry["committed_at"], TIME_FORMAT)
-        state[int(entry["version"])] = entry
-    return state
-
-
 def history(spark: SparkSession, root: str) -> DataFrame:
-    """All committed versions: version, operation, parameters, row_count, affected_rows, metrics, committed_at."""
-    state = _state(spark, root)
-    if not state:
+    """One row per committed version: what made it, its rows, and the folder that holds them."""
+    if not path_exists(spark, f"{root}/history"):
         raise VersionError(f"no versioned table at {root}")
-    rows = [tuple(state[v][f] for f in HISTORY_FIELDS) for v in sorted(state)]
-    return spark.createDataFrame(rows, HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).json(f"{root}/history")
 
 
-def _pick(state: dict, root: str, version: int | None):
-    if not state:
-        raise VersionError(f"no versioned table at {root}")
-    key = max(state) if version is None else version
-    if key not in state:
+def _version(spark: SparkSession, root: str, version: int | None = None) -> Row:
+    """The history row of ``version`` (default: the latest)."""
+    rows = history(spark, root)
+    row = rows.orderBy(F.desc("version")).first() if version is None else rows.where(F.col("version") == version).first()
+    if row is None:
         raise VersionError(f"version {version} does not exist in {root}")
-    return state[key]
-
-
-def _version_row(spark: SparkSession, root: str, version: int | None):
-    return _pick(_state(spark, root), root, version)
+    return row
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    state = _state(spark, root)
-    return max(state) if state else None
+    return _version(spark, root)["version"] if path_exists(spark, f"{root}/history") else None
 
 
-def _manifest(spark: SparkSession, entry) -> DataFrame:
-    """The data files (path, bytes) of the version described by history ``entry``."""
-    return spark.read.parquet(entry["manifest"]).select("path", "bytes")
+def _schema(row: Row) -> StructType:
+    return StructType.fromJson(json.loads(row["table_schema"]))
 
 
-def _read_files(spark: SparkSession, root: str, paths: list[str], schema: StructType, partition_by: list[str]) -> DataFrame:
-    """Rows of the given data files, in the table's column order and types, with ``_file``."""
-    if not paths:
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn(FILE_COL, F.lit(None).cast("string"))
-    data_fields = [f for f in schema.fields if f.name not in partition_by]
-    part_fields = [schema[p] for p in partition_by]
-    read_schema = StructType(data_fields + [StructField(WRITE_COL, StringType())] + part_fields)
-    df = spark.read.schema(read_schema).option("basePath", f"{root}/data").parquet(*paths)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], _plain_path(F.col("_metadata.file_path")).alias(FILE_COL))
+def _rows(spark: SparkSession, row: Row) -> DataFrame:
+    return read_partitioned(spark, row["folder"], _schema(row))
 
 
-def _plain_path(uri: Column) -> Column:
-    """A file's path as it is; Spark's metadata column has it URL-encoded."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """Rows of ``version`` (default: the latest).  An unknown version raises :class:`VersionError`."""
+    return _rows(spark, _version(spark, root, version))
 
 
-def _table_meta(row) -> tuple[StructType, list[str]]:
-    return StructType.fromJson(json.loads(row["table_schema"])), json.loads(row["partition_by"])
+def version_layout(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """Rows, files and bytes of a version for each value of its partition columns."""
+    row = _version(spark, root, version)
+    return layout_report(spark, row["folder"], row["partition_by"], _schema(row))
 
 
-def read_version(spark: SparkSession, root: str, version: int | None = None, with_file: bool = False) -> DataFrame:
-    """Rows of ``version`` (default: the latest).  An unknown version raises :class:`VersionError`."""
-    row = _version_row(spark, root, version)
-    return _read_row(spark, root, row, with_file)
+def _new_folder(root: str, version: int) -> str:
+    """A folder named by the version that writes it; of two writers of one version, each has its own."""
+    return f"{root}/versions/{version}-{uuid.uuid4().hex[:12]}"
 
 
-def _read_row(spark: SparkSession, root: str, row, with_file: bool) -> DataFrame:
-    schema, partition_by = _table_meta(row)
-    paths = [r["path"] for r in _manifest(spark, row).collect()]
-    df = _read_files(spark, root, paths, schema, partition_by)
-    return df if with_file else df.drop(FILE_COL)
+def _committed_at(row: Row) -> datetime:
+    return row["committed_at"].astimezone(timezone.utc).replace(tzinfo=None)
 
 
-def _write_files(df: DataFrame, root: str, partition_by: list[str], max_records_per_file: int | None = None) -> str:
-    """Write ``df`` as new data files; returns the folder written."""
-    folder = f"{root}/data/{WRITE_COL}={uuid.uuid4().hex}"
-    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+def _write(df: DataFrame, root: str, version: int, partition_by: list[str], rows_per_file: int = 0) -> tuple[str, int]:
+    """Write the rows of a version to a folder of its own; returns the folder and how many there are."""
+    folder = _new_folder(root, version)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
-    return folder
-
-
-def _list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Data files under ``folder`` as (path, bytes), listed by a distributed file scan."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], "path string, bytes bigint")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.parquet")
-        .load(folder)
-    )
-    return listing.select("path", F.col("length").cast("bigint").alias("bytes"))
-
-
-def _commit(
-    spark: SparkSession,
-    root: str,
-    version: int,
-    manifest: DataFrame,
-    operation: str,
-    parameters: dict,
-    row_count: int,
-    affected_rows: int,
-    schema: StructType,
-    partition_by: list[str],
-    metrics: dict | None = None,
-    previous=None,
-) -> int:
-    """Write the manifest, then the history entry that makes ``version`` visible."""
-    manifest_path = _new_manifest_path(root, version)
-    manifest.select("path", "bytes", F.lit(int(version)).cast("bigint").alias("version")).write.parquet(manifest_path)
+        write_partitioned(df, folder, partition_by, rows_per_file=rows_per_file)
+    else:
+        df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return folder, df.sparkSession.read.schema(df.schema).parquet(folder).count()
+
+
+def _commit(spark: SparkSession, root: str, previous: Row | None, **row) -> int:
+    """Write the history row that makes a version visible."""
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    if previous is not None and previous["committed_at"] is not None and previous["committed_at"] > now:
-        now = previous["committed_at"]
-    entry = {
-        "version": int(version),
-        "operation": operation,
-        "parameters": json.dumps(parameters, sort_keys=True),
-        "row_count": int(row_count),
-        "affected_rows": int(affected_rows),
-        "metrics": json.dumps(metrics or {}, sort_keys=True),
-        "committed_at": now.strftime(TIME_FORMAT),
-        "table_schema": schema.json(),
-        "partition_by": json.dumps(partition_by),
-        "manifest": manifest_path,
-    }
-    if not create_text_file(spark, _entry_path(root, version), json.dumps(entry)):
+    if previous is not None:
+        # Commit times never decrease, even if the clock does.
+        now = max(now, _committed_at(previous))
+    version = 0 if previous is None else previous["version"] + 1
+    texts = {name: json.dumps(row[name], sort_keys=True, default=str) for name in ("parameters", "metrics")}
+    text = json.dumps({**row, **texts, "version": version, "committed_at": now.strftime(TIME_FORMAT)})
+    if not create_text_file(spark, f"{root}/history/{version}.json", text):
         raise ConcurrentCommitError(f"version {version} of {root} was committed by another writer")
     return version
 
 
-def write_version(
-    df: DataFrame,
-    root: str,
-    mode: str = "overwrite",
-    partition_by: list[str] | tuple = (),
-    parameters: dict | None = None,
-    max_records_per_file: int | None = None,
-) -> int:
-    """Commit ``df`` as the next version: ``overwrite`` replaces the rows, ``append`` adds them.
-
-    The first write creates the table (version 0) with the given partitioning.
-    """
+def write_version(df: DataFrame, root: str, partition_by: list[str] | tuple = (), rows_per_file: int = 0) -> int:
+    """Commit ``df`` as the next version, which replaces all rows; the first write creates the table."""
     spark = df.sparkSession
-    partition_by = list(partition_by)
-    state = _state(spark, root)
-    previous = _pick(state, root, None) if state else None
-    version = 0 if previous is None else int(previous["version"]) + 1
-    if previous is not None and mode == "append":
-        old_schema, partition_by = _table_meta(previous)
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in old_schema.fields])
-    obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    folder = _write_files(counted, root, partition_by, max_records_per_file)
-    try:
-        written = int(obs.get.get("rows", 0) or 0)
-    except Exception:
-        # The optimizer can drop the counting node of an input known to be
-        # empty; count what was written instead.
-        written = spark.read.parquet(folder).count() if path_exists(spark, folder) else 0
-    new_files = _list_files(spark, folder)
-    if previous is not None and mode == "append":
-        manifest = _manifest(spark, previous).unionByName(new_files)
-        row_count = int(previous["row_count"]) + written
-    else:
-        manifest = new_files
-        row_count = written
-    params = dict(parameters or {}, mode=mode, partition_by=partition_by)
+    previous = _version(spark, root) if path_exists(spark, f"{root}/history") else None
+    folder, count = _write(df, root, 0 if previous is None else previous["version"] + 1, list(partition_by), rows_per_file)
     return _commit(
-        spark, root, version, manifest, "WRITE", params, row_count, written, df.schema, partition_by,
-        previous=previous,
+        spark, root, previous, operation="WRITE", parameters={"partition_by": list(partition_by)}, metrics={}, row_count=count,
+        affected_rows=count, folder=folder, table_schema=df.schema.json(), partition_by=list(partition_by),
     )
 
 
-def _affected(rows_with_file: DataFrame) -> DataFrame:
-    """Per data file, the number of rows a change touches in it."""
-    return rows_with_file.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("_n"))
-
+def _change(spark: SparkSession, root: str, previous: Row, rows: DataFrame, operation: str, parameters: dict, count_changes) -> int:
+    """Commit ``rows`` as the version after ``previous``; ``count_changes`` turns its row count into the metrics of the change."""
+    folder, count = _write(rows, root, previous["version"] + 1, previous["partition_by"])
+    metrics = count_changes(count)
+    return _commit(
+        spark, root, previous, operation=operation, parameters=parameters, metrics=metrics, row_count=count,
+        affected_rows=sum(metrics.values()), folder=folder, table_schema=previous["table_schema"], partition_by=previous["partition_by"],
+    )
 
-def _rewrite(
-    spark: SparkSession,
-    root: str,
-    row,
-    affected: DataFrame,
-    transform,
-    extra_rows: DataFrame | None = None,
-) -> dict:
-    """Rewrite the affected files of the latest version through ``transform``.
 
-    ``affected`` holds one row per touched file with the number of touched
-    rows (``_n``); only the file list and the total reach the driver.
-    Returns the new manifest and what the commit needs.
-    """
-    schema, partition_by = _table_meta(row)
-    touched = affected.collect()
-    paths = [r[FILE_COL] for r in touched]
-    total = sum(int(r["_n"]) for r in touched)
-    folder = None
-    if paths or extra_rows is not None:
-        rows = _read_files(spark, root, paths, schema, partition_by).drop(FILE_COL)
-        out = transform(rows)
-        if extra_rows is not None:
-            out = out.unionByName(extra_rows)
-        folder = _write_files(out.select(*[f.name for f in schema.fields]), root, partition_by)
-    old = _manifest(spark, row)
-    gone = spark.createDataFrame([(p,) for p in paths], "path string")
-    manifest = old.join(gone, "path", "left_anti")
-    if folder is not None:
-        manifest = manifest.unionByName(_list_files(spark, folder))
-    return {
-        "version": int(row["version"]) + 1,
-        "manifest": manifest,
-        "schema": schema,
-        "partition_by": partition_by,
-        "row_count": int(row["row_count"]),
-        "touched": total,
-        "previous": row,
-    }
-
-
-def delete_rows(spark: SparkSession, root: str, predicate) -> int:
+def delete_rows(spark: SparkSession, root: str, predicate: str | Column) -> int:
     """Commit a version without the rows where ``predicate`` is true (NULL keeps the row)."""
-    pred_text = predicate if isinstance(predicate, str) else str(predicate)
-    row = _version_row(spark, root, None)
-    current = _read_row(spark, root, row, with_file=True)
-    affected = _affected(current.where(matches(predicate)))
-    ctx = _rewrite(spark, root, row, affected, lambda rows: rows.where(~matches(predicate)))
-    removed = ctx["touched"]
-    return _commit(
-        spark, root, ctx["version"], ctx["manifest"], "DELETE", {"predicate": pred_text},
-        ctx["row_count"] - removed, removed, ctx["schema"], ctx["partition_by"], {"rows_removed": removed}, previous=ctx["previous"],
-    )
+    old = _version(spark, root)
+    rows = delete_where(_rows(spark, old), predicate)
+    return _change(spark, root, old, rows, "DELETE", {"predicate": predicate}, lambda count: {"rows_removed": old["row_count"] - count})
 
 
-def update_rows(spark: SparkSession, root: str, predicate, assignments: dict) -> int:
+def update_rows(spark: SparkSession, root: str, predicate: str | Column, assignments: dict) -> int:
     """Commit a version where ``assignments`` are applied to rows matching ``predicate``.
 
     Right-hand sides see the old row; derived columns (such as a partition
     column computed from the updated one) are not recomputed.
     """
-    pred_text = predicate if isinstance(predicate, str) else str(predicate)
-    row = _version_row(spark, root, None)
-    current = _read_row(spark, root, row, with_file=True)
-    affected = _affected(current.where(matches(predicate)))
-    ctx = _rewrite(spark, root, row, affected, lambda rows: update_where(rows, predicate, assignments))
-    changed = ctx["touched"]
-    params = {"predicate": pred_text, "set": {k: (v if not isinstance(v, Column) else str(v)) for k, v in assignments.items()}}
-    return _commit(
-        spark, root, ctx["version"], ctx["manifest"], "UPDATE", params, ctx["row_count"], changed,
-        ctx["schema"], ctx["partition_by"], {"rows_changed": changed}, previous=ctx["previous"],
-    )
-
-
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """Write an intermediate result and read it back, so that later joins know its size in bytes."""
-    path = new_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    old = _version(spark, root)
+    current = _rows(spark, old)
+    parameters = {"predicate": predicate, "set": assignments}
+    rows = update_where(current, predicate, assignments)
+    return _change(spark, root, old, rows, "UPDATE", parameters, lambda _: {"rows_changed": current.where(matches(predicate)).count()})
 
 
 def merge_rows(spark: SparkSession, root: str, source: DataFrame, keys: list[str], order_cols: list[str]) -> int:
     """Upsert ``source`` on ``keys``: matching rows are replaced, new keys inserted.
 
-    Per key, the source row greatest by ``order_cols`` wins.  Only data files
-    holding a matching key are rewritten; the source's winners go to new files.
+    Per key, the source row greatest by ``order_cols`` wins.
     """
-    row = _version_row(spark, root, None)
-    schema, _ = _table_meta(row)
-    winners = latest_per_key(source.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), keys, order_cols)
-    winners = _stored(winners, "merge_source")
-    source_rows = winners.count()
-    win_keys = winners.select(*keys)
-    current = _read_row(spark, root, row, with_file=True)
-    affected = _affected(current.join(win_keys, keys, "left_semi"))
-    ctx = _rewrite(
-        spark, root, row, affected, lambda rows: rows.join(win_keys, keys, "left_anti"), extra_rows=winners
-    )
-    updated = ctx["touched"]
-    inserted = winners.select(*keys).join(current.select(*keys), keys, "left_anti").count()
-    return _commit(
-        spark, root, ctx["version"], ctx["manifest"], "MERGE", {"keys": keys, "order_by": order_cols},
-        ctx["row_count"] - updated + source_rows, updated + inserted, ctx["schema"], ctx["partition_by"],
-        {"rows_updated": updated, "rows_inserted": inserted}, previous=ctx["previous"],
-    )
+    old = _version(spark, root)
+    schema = _schema(old)
+    winners = latest_per_key(source.select(*[F.col(f.name).cast(f.dataType) for f in schema]), keys, order_cols)
+    winners = stored(winners, "merge_source")
+    current = _rows(spark, old)
+    kept = current.join(winners.select(*keys), keys, "left_anti").select(*schema.fieldNames())
 
+    def count_changes(count: int) -> dict:
+        merged = winners.count()
+        inserted = winners.join(current.select(*keys), keys, "left_anti").count()
+        return {"rows_updated": old["row_count"] - (count - merged), "rows_inserted": inserted}
 
-def restore_version(spark: SparkSession, root: str, version: int) -> int:
-    """Commit a new version whose rows are those of ``version``; no data file is rewritten."""
-    state = _state(spark, root)
-    src = _pick(state, root, version)
-    latest = _pick(state, root, None)
-    schema, partition_by = _table_meta(src)
-    manifest = _manifest(spark, src)
-    rows = int(src["row_count"])
-    return _commit(
-        spark, root, int(latest["version"]) + 1, manifest, "RESTORE", {"version": version}, rows, rows,
-        schema, partition_by, {"restored_version": version}, previous=latest,
-    )
+    return _change(spark, root, old, kept.unionByName(winners), "MERGE", {"keys": keys, "order_by": order_cols}, count_changes)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
+def restore_version(spark: SparkSession, root: str, version: int) -> int:
+    """Commit a new version whose rows are those of ``version``; no data is written."""
+    source = _version(spark, root, version)
+    same = {name: source[name] for name in ("row_count", "folder", "table_schema", "partition_by")}
+    return _commit(spark, root, _version(spark, root), operation="RESTORE", parameters={"version": version}, metrics={}, affected_rows=source["row_count"], **same)
 
 
 def compact(spark: SparkSession, root: str, target_bytes: int) -> int:
-    """Commit a version whose partitions are rewritten into files near ``target_bytes``.
+    """Commit a version with the same rows in fewer files, each near ``target_bytes``.
 
-    A partition with ``b`` bytes in ``f`` files is rewritten into at most
-    ``min(ceil(b / target), f)`` files, and only when that lowers its file
-    count; other partitions keep their files.  Rows are spread over a
-    partition's files by a hash of the whole row, so a hot partition is
-    written by as many tasks as it has target-size files.
+    A partition of b bytes is written as b / target_bytes files, rounded up, but never as more than it has.  Its rows
+    are dealt to them by a hash, so that a large partition is written by as many tasks.
     """
-    row = _version_row(spark, root, None)
-    schema, partition_by = _table_meta(row)
-    current = _read_row(spark, root, row, with_file=True)
-    files = _manifest(spark, row).withColumnRenamed("path", FILE_COL)
-    per_file = current.groupBy(*partition_by, FILE_COL).agg(F.count(F.lit(1)).alias("_n"))
-    per_file = per_file.join(files, FILE_COL, "inner")
-    parts = per_file.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_files"), F.sum("bytes").alias("_bytes"))
-    parts = parts.withColumn(
-        "_target", F.least(F.col("_files"), F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes))))
-    ).where(F.col("_target") < F.col("_files"))
-    # One row per partition value that gains from compaction.
-    parts = _stored(parts.select(*partition_by, "_target"), "compaction_plan")
-    plan = parts
-    if partition_by:
-        affected = per_file.join(plan, _null_safe_on(per_file, plan, partition_by), "left_semi")
-    else:
-        affected = per_file.where(F.lit(parts.count() > 0))
-    total = int(parts.agg(F.sum("_target")).collect()[0][0] or 1)
-
-    def transform(rows: DataFrame) -> DataFrame:
-        if partition_by:
-            planned = rows.join(plan, _null_safe_on(rows, plan, partition_by), "inner").select(
-                *[rows[c] for c in rows.columns], plan["_target"]
-            )
-        else:
-            planned = rows.withColumn("_target", F.lit(total))
-        bucket = F.pmod(F.xxhash64(*[F.col(f.name) for f in schema.fields]), F.col("_target"))
-        spread = planned.withColumn("_bucket", bucket)
-        return spread.repartition(total, *partition_by, "_bucket").drop("_bucket", "_target")
-
-    ctx = _rewrite(spark, root, row, affected.select(FILE_COL, "_n"), transform)
-    rewritten = ctx["touched"]
+    old = _version(spark, root)
+    rows, by = _rows(spark, old), old["partition_by"]
+    files = F.least("files", F.ceil(F.col("bytes") / target_bytes)).cast("int").alias("_files")
+    sizes = stored(version_layout(spark, root).select(*(F.col(c).alias(f"_{c}") for c in by), files), "partition_sizes")
+    same_partition = reduce(and_, (rows[c].eqNullSafe(sizes[f"_{c}"]) for c in by), F.lit(True))
+    dealt = F.pmod(F.xxhash64(*(rows[c] for c in rows.columns)), sizes["_files"])
+    planned, keys = with_folder_keys(rows.join(sizes, same_partition).select(*(rows[c] for c in rows.columns), dealt.alias("_file")), by)
+    folder = _new_folder(root, old["version"] + 1)
+    tasks = sizes.agg(F.sum("_files")).first()[0] or 1
+    planned.repartition(tasks, *keys, "_file").drop("_file").write.partitionBy(*keys).parquet(folder)
+    same = {name: old[name] for name in ("row_count", "table_schema", "partition_by")}
     return _commit(
-        spark, root, ctx["version"], ctx["manifest"], "OPTIMIZE", {"target_bytes": target_bytes},
-        ctx["row_count"], rewritten, ctx["schema"], ctx["partition_by"], {"rows_rewritten": rewritten},
-        previous=ctx["previous"],
+        spark, root, old, operation="OPTIMIZE", parameters={"target_bytes": target_bytes}, metrics={},
+        affected_rows=old["row_count"], folder=folder, **same,
     )
 
 
 def expired_files(spark: SparkSession, root: str, retain_hours: float, now: datetime | None = None) -> DataFrame:
-    """Per expired version, the files it added that no unexpired version uses: version, files, bytes.
+    """Per expired version, the files that it wrote and no unexpired version uses: version, files, bytes.
 
     A version is expired when a newer version was committed more than
-    ``retain_hours`` before ``now``; the latest version never is.  Nothing is
+    ``retain_hours`` before ``now`` (UTC); the latest version never is.  Nothing is
     deleted.
     """
-    now = now or datetime.now(timezone.utc).replace(tzinfo=None)
-    state = _state(spark, root)
-    if not state:
-        raise VersionError(f"no versioned table at {root}")
-    h = history(spark, root).select("version", "committed_at")
-    cutoff = F.lit(now) - F.expr(f"make_dt_interval(0, 0, 0, {float(retain_hours) * 3600.0})")
-    # Commit times never decrease, so the next version is the earliest newer one.
-    # The history holds one small row per version, so this window is cheap.
-    next_at = F.lead("committed_at").over(Window.orderBy("version"))
-    expired = (
-        h.withColumn("_next_at", next_at)
-        .where(F.col("_next_at") < cutoff)
-        .select("version")
-        .withColumn("_expired", F.lit(True))
-    )
-    # Only manifests of committed versions count; those of failed writes are ignored.
-    manifests = spark.read.parquet(*[entry["manifest"] for entry in state.values()]).select(
-        F.col("version").cast("bigint").alias("version"), "path", "bytes"
-    )
-    tagged = manifests.join(F.broadcast(expired), "version", "left").withColumn(
-        "_expired", F.coalesce(F.col("_expired"), F.lit(False))
-    )
-    per_file = tagged.groupBy("path").agg(
-        F.min("version").alias("owner"),
-        F.max("bytes").alias("bytes"),
-        F.min(F.col("_expired").cast("int")).alias("_all_expired"),
-    )
-    gone = per_file.where(F.col("_all_expired") == 1)
-    return gone.groupBy(F.col("owner").alias("version")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("files"), F.sum("bytes").cast("bigint").alias("bytes")
-    )
+    limit = (now or datetime.now(timezone.utc).replace(tzinfo=None)) - timedelta(hours=retain_hours)
+    rows = history(spark, root).select("version", "folder", "committed_at").orderBy("version").collect()
+    used = {row["folder"] for row, newer in zip(rows, [*rows[1:], None]) if newer is None or _committed_at(newer) >= limit}
+    gone = sorted({row["folder"] for row in rows} - used)
+    if not gone:
+        return spark.createDataFrame([], "version bigint, files bigint, bytes bigint")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(gone)
+    version = F.regexp_extract("path", r"/versions/(\d+)-[0-9a-f]{12}/", 1).cast("bigint").alias("version")
+    return files.groupBy(version).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))

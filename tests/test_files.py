@@ -31,7 +31,7 @@ def test_partitioned_write_keeps_null_and_empty_text_apart(spark, scratch):
         found = read_partitioned(spark, f"{scratch}/p", df.schema, only={"v": value})
         assert rows_of(found) == rows_of(df.where(F.col("v").eqNullSafe(F.lit(value))))
         assert "v__folder" in plan(found).split("PartitionFilters: [")[1].split("]")[0]
-    report = {r.v: r.row_count for r in layout_report(spark, f"{scratch}/p", "v", df.schema).collect()}
+    report = {r.v: r.row_count for r in layout_report(spark, f"{scratch}/p", ["v"], df.schema).collect()}
     assert report == {"a": 2, None: 1, "007": 1, "": 1, "_": 1, "x/y=z %": 1}
 
 

@@ -84,34 +84,36 @@ def test_expired_files(spark, scratch):
 def test_compaction_reduces_files(spark, scratch):
     root = f"{scratch}/compact"
     df = spark.range(3000).select(
-        F.col("id"), F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 2).alias("g"),
+        F.col("id"), F.when(F.col("id") % 4 == 0, None).when(F.col("id") % 4 == 1, "").otherwise((F.col("id") % 2).cast("string")).alias("g"),
         F.concat(F.lit("x"), F.col("id").cast("string")).alias("s"),
     )
-    snap.write_version(df, root, partition_by=["g"], max_records_per_file=100)
-    before = snap.read_version(spark, root, with_file=True).groupBy("g").agg(F.countDistinct("_file").alias("n"))
-    before = {r.g: r.n for r in before.collect()}
+    snap.write_version(df, root, partition_by=["g"], rows_per_file=100)
     snap.compact(spark, root, target_bytes=1 << 30)
-    after = snap.read_version(spark, root, with_file=True).groupBy("g").agg(F.countDistinct("_file").alias("n"))
-    after = {r.g: r.n for r in after.collect()}
-    assert set(after) == set(before) and all(after[g] <= 2 and after[g] <= before[g] for g in after)
-    assert _sorted(snap.read_version(spark, root)) == _sorted(df.select("id", "g", "s"))
-    assert _sorted(snap.read_version(spark, root, 0)) == _sorted(df.select("id", "g", "s"))
+    before, after = ({r.g: (r.row_count, r.files) for r in snap.version_layout(spark, root, v).collect()} for v in (0, 1))
+    assert set(before) == {None, "", "0", "1"} and all(before[g][1] >= 7 and after[g] == (750, 1) for g in before)
+    assert _sorted(snap.read_version(spark, root)) == _sorted(snap.read_version(spark, root, 0)) == _sorted(df)
+
+
+def test_compaction_keeps_to_the_target_size(spark, scratch):
+    root = f"{scratch}/target"
+    df = spark.range(20_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("s"))
+    snap.write_version(df, root, rows_per_file=500)
+    snap.compact(spark, root, target_bytes=300_000)
+    before, after = (snap.version_layout(spark, root, v).first() for v in (0, 1))
+    assert 1 < after.files <= -(-before.bytes // 300_000) < before.files
 
 
 def test_uncommitted_write_is_invisible_and_versions_are_not_overwritten(spark, scratch):
     root = f"{scratch}/commits"
     base = _numbers(spark, 20)
     snap.write_version(base, root, partition_by=["part"])
-    # Files and a manifest written without a history entry (a write that failed
-    # before committing) change nothing that readers see.
-    orphan = snap._write_files(base.limit(3), root, ["part"])
-    assert snap.latest_version(spark, root) == 0
+    # A folder written without a history row, by a write that failed before committing, changes nothing that readers see.
+    folder, count = snap._write(base.limit(3), root, 1, ["part"])
+    assert count == 3 and snap.latest_version(spark, root) == 0
     assert _sorted(snap.read_version(spark, root)) == _sorted(base)
-    state = snap._state(spark, root)
+    first = snap._version(spark, root)
+    assert snap.write_version(base.limit(5), root) == 1
     with pytest.raises(snap.ConcurrentCommitError):
-        snap._commit(
-            spark, root, 0, snap._list_files(spark, orphan), "WRITE", {}, 3, 3,
-            base.schema, ["part"], previous=state[0],
-        )
-    assert _sorted(snap.read_version(spark, root)) == _sorted(base)
-    assert snap.history(spark, root).count() == 1
+        snap._change(spark, root, first, base, "WRITE", {}, lambda _: {})
+    assert snap.read_version(spark, root).count() == 5
+    assert snap.history(spark, root).count() == 2
