@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.workspace import stored
+
 
 def lookup_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: str, how: str) -> DataFrame:
     """Join ``big`` to ``small`` on ``big_key == small[small_key]``; NULL keys never match.
@@ -87,10 +89,25 @@ def save_bucketed(
     return df.sparkSession.table(table)
 
 
-def bucketed_join(left_table: DataFrame, right_table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Sort-merge join of two tables bucketed on ``key`` with equal bucket counts.
+def bucketed_join(
+    left_table: DataFrame, right_table: DataFrame, key: str, how: str = "inner", hot_share: float = 0.01, ways: int = 64
+) -> DataFrame:
+    """Join two tables bucketed on ``key`` with equal bucket counts, inner or left, without reshuffling them.
 
     The merge hint keeps the planner from broadcasting; the bucketed scans
-    already satisfy the join's distribution, so neither side is reshuffled.
+    already satisfy the join's distribution.  Only rows of hot keys, those with more than
+    ``hot_share`` of the left rows, are shuffled: they are dealt ``ways`` ways, and each way gets a copy of the key's right rows.
+    So no task has to join a whole hot key.  A table with hot keys belongs on the left.
     """
-    return left_table.join(right_table.hint("merge"), on=key, how=how)
+    if how not in ("inner", "left"):
+        raise ValueError(f"unknown join type {how!r}")
+    counts = left_table.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n")).where("_hot IS NOT NULL")
+    hot = stored(counts.where(F.col("_n") > hot_share * left_table.count()).select("_hot"), "hot_keys")
+    if hot.isEmpty():
+        return left_table.join(right_table.hint("merge"), on=key, how=how)
+    # There are fewer than 1 / hot_share hot keys.
+    hot = F.broadcast(hot)
+    calm = left_table.join(hot, F.col(key) == F.col("_hot"), "left_anti").join(right_table.hint("merge"), on=key, how=how)
+    dealt = left_table.join(hot, F.col(key) == F.col("_hot"), "left_semi").withColumn("_way", F.monotonically_increasing_id() % ways)
+    copies = right_table.join(hot, F.col(key) == F.col("_hot"), "left_semi").withColumn("_way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1)).cast("array<bigint>")))
+    return calm.unionByName(dealt.join(copies.hint("merge"), on=[key, "_way"], how=how).drop("_way"))

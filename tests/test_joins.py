@@ -87,3 +87,19 @@ def test_hot_bucket_is_written_by_several_tasks(spark, scratch):
     assert all(r.buckets == 1 for r in stats)
     hot = spark.read.parquet(f"{scratch}/hot").where("k = 7").select(F.col("_metadata.file_path")).distinct().count()
     assert hot > 1 and table.count() == 4000
+
+
+def test_hot_keys_of_a_bucketed_join_span_many_tasks(spark, scratch):
+    tag = scratch.rsplit("-", 1)[1].lower()
+    left = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"), F.lit("same").alias("a"))
+    right = spark.createDataFrame([(7, "x"), (7, "y"), (8, "z"), (None, "n")], "k bigint, b string")
+    left, right = (save_bucketed(df, f"hot_{side}_{tag}", "k", 4, f"{scratch}/{side}") for side, df in (("left", left), ("right", right)))
+    with_ids = left.join(right, "k", "left")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = bucketed_join(left, right, "k", "left", ways=16)
+        assert joined.exceptAll(with_ids).count() == with_ids.exceptAll(joined).count() == 0
+        tasks = joined.where("k = 7").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) >= 4 and max(r["count"] for r in tasks) < 1000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

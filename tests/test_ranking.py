@@ -3,6 +3,8 @@
 import random
 
 from strata.operators.dedupe import first_per_key, latest_per_key, row_counts_by
+from pyspark.sql import functions as F
+
 from strata.operators.ranking import frequency_rank, rank_within, sequential_ids
 
 
@@ -63,3 +65,12 @@ def test_row_counts_by(spark):
     df = spark.createDataFrame(rows, "g string, x long")
     got = {r.g: (r.row_count, r.distinct_rows, r.duplicate_rows) for r in row_counts_by(df, "g").collect()}
     assert got == {"v": (3, 2, 1), None: (4, 2, 2)}
+
+
+def test_sequential_ids_shuffle_rows_once(spark):
+    df = spark.range(500).select(F.pmod(F.xxhash64("id"), F.lit(1000)).alias("t"), "id")
+    got = sequential_ids(df, ["t", "id"], partitions=6)
+    assert [(r.t, r.id, r.row_id) for r in got.orderBy("row_id").collect()] == [(t, i, n + 1) for n, (t, i) in enumerate(sorted(map(tuple, df.collect())))]
+    plan = got._jdf.queryExecution().optimizedPlan().toString() + got._jdf.queryExecution().sparkPlan().toString()
+    # The saved rows are read once and joined in place; only the counts of ranges are gathered.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
