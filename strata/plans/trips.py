@@ -55,7 +55,6 @@ FROM (SELECT *, count(*) AS c FROM taxi_trips GROUP BY ALL) GROUP BY vendor_name
 """
 
 TRIPS_DEDUPE_SQL = "SELECT DISTINCT * FROM taxi_trips"
-TRIPS_ONE_FILE_SQL = "SELECT count(*) AS rows_in_file FROM taxi_trips"
 # DuckDB rounds the binary double; round its shortest decimal text instead, halves away from zero.
 _DUCK_ROUND = "CAST(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE)"
 TRIPS_CLEAN_SQL = f"""
@@ -275,7 +274,7 @@ def trips_repartitioned_write(spark: SparkSession, folder: str, n: int = 8) -> D
     return layout.file_stats(spark, path).select("rows_in_file")
 
 
-def trips_coalesced_write(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
+def trips_coalesced_write(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
     """Rewrite into at most ``n`` files without a shuffle; one row per file."""
     path = new_dir(spark, "trips_coalesced")
     layout.write_coalesced(read_trips(spark, folder), path, n)
