@@ -10,11 +10,11 @@ from strata.llm.subwords import Classifier, fit_classifier, sample_labelled, sco
 PASSAGE_WORDS = 50
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> Classifier:
-    """Learn from texts labelled 1 (good) or 0; other labels are left out."""
-    return fit_classifier(*sample_labelled(labelled, text, label), PASSAGE_WORDS, searching=False)
+def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id") -> Classifier:
+    """Learn from the texts whose keys are labelled 1 (good) or 0; other labels are left out."""
+    return fit_classifier(*sample_labelled(docs, labels, text, label, key), PASSAGE_WORDS, searching=False)
 
 
 def score_quality(docs: DataFrame, model: Classifier, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``score``, the probability that a text is good."""
+    """Add ``score``, the probability that a text is good; null and empty texts get that of texts without any sign of either."""
     return score_texts(docs, model, text, keep=keep)

@@ -35,11 +35,6 @@ def _fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
-def _with_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    labels = _table(spark, folder, "labels").select("doc_id", label).filter(F.col(label).isNotNull())
-    return _table(spark, folder).select("doc_id", "text").join(labels, "doc_id")
-
-
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language; fold 0 of 5 is held back from training."""
     docs = _table(spark, folder).select("doc_id", "text", "lang")
@@ -60,14 +55,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being toxic; labels of fold 0 of 5 are held back from training."""
-    model = toxicity.fit_toxicity(_with_labels(spark, folder, "toxic").filter(_fold(5) != 0))
+    model = toxicity.fit_toxicity(_table(spark, folder), _table(spark, folder, "labels").filter(_fold(5) != 0))
     scored = toxicity.score_toxicity(_table(spark, folder), model, keep=["doc_id"])
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being of good quality; labels of fold 1 of 3 are held back from training."""
-    model = quality.fit_quality(_with_labels(spark, folder, "quality").filter(_fold(3) != 1))
+    model = quality.fit_quality(_table(spark, folder), _table(spark, folder, "labels").filter(_fold(3) != 1))
     scored = quality.score_quality(_table(spark, folder), model, keep=["doc_id"])
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

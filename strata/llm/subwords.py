@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.batches import _RADIX, _powers, map_batches, mix, text_chunks
 
-#: Texts of each label that a classifier is fitted on, at most about this many.
-TRAINING_TEXTS = 1300
+#: Texts of each label that a classifier is fitted on, at most.
+TRAINING_TEXTS = 2000
+#: Subwords whose scores are looked up at once in training.
+LOOKED_UP = 1 << 20
 #: Bytes of text scored at once.
 SCORED_BYTES = 1 << 18
 
@@ -129,6 +131,14 @@ def passage_starts(first: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarra
     return np.repeat(first[:-1] - ends[:-1] * words, counts) + np.arange(ends[-1]) * words, ends
 
 
+def passage_means(table: np.ndarray, bags: Bags, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The mean of a table's numbers over the subwords of each passage, given by first and end word."""
+    begin, end = bags.words[starts], bags.words[ends]
+    cuts = np.append(np.flatnonzero(np.diff(begin // LOOKED_UP, prepend=-1)), len(begin))
+    sums = [np.add.reduceat(table[bags.ids[begin[a] : end[b - 1]]], begin[a:b] - begin[a]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+    return np.concatenate(sums) / (end - begin)
+
+
 def train(bags: Bags, labels: np.ndarray, passage: int, searching: bool, epochs: int = 12, size: int = 8, rate: float = 0.3, seed: int = 7) -> tuple[np.ndarray, float]:
     """Learn subword vectors and softmax weights from labelled texts, a passage of each text at a time.
 
@@ -155,8 +165,8 @@ def train(bags: Bags, labels: np.ndarray, passage: int, searching: bool, epochs:
         chosen = of_text[usable] + (random.random(len(usable)) * np.diff(of_text)[usable]).astype(np.int64)
         texts = usable
         if searching and epoch >= epochs // 3:
-            sums = np.add.reduceat(np.append(table[bags.ids], 0), bags.words[starts]) / np.maximum(1, bags.words[ends] - bags.words[starts])
-            best = np.array([of_text[t] + np.argmax(sums[of_text[t] : of_text[t + 1]]) for t in usable])
+            means = passage_means(table, bags, starts, ends)
+            best = np.array([of_text[t] + np.argmax(means[of_text[t] : of_text[t + 1]]) for t in usable])
             others = labels[usable] == 0
             chosen, texts = np.concatenate([best, chosen[others]]), np.concatenate([usable, usable[others]])
         order = random.permutation(len(chosen))
@@ -241,14 +251,20 @@ def fit_classifier(texts: pa.Array, labels: np.ndarray, shares: tuple[float, flo
     return model
 
 
-def sample_labelled(rows: DataFrame, text: str, label: str, each: int = TRAINING_TEXTS) -> tuple[pa.Array, np.ndarray, tuple[float, float]]:
-    """Bring about ``each`` texts of either label to the driver, picked by a hash of the text; and the shares of both labels."""
-    rows = rows.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+def sample_labelled(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str, each: int = TRAINING_TEXTS) -> tuple[pa.Array, np.ndarray, tuple[float, float]]:
+    """Bring the texts of at most ``each`` keys of either label to the driver; and the shares of both labels among all labelled keys.
+
+    The keys are those with the least hashes.  They are chosen from the labels alone, so that no other text is moved.  Of several
+    texts with one key, the least one counts; keys with both labels count for either.
+    """
+    labels = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{label}`").cast("int").alias("label")).filter("key is not null and label in (0, 1)")
+    counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     total = max(1, sum(counts.values()))
-    place = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    chance = F.when(F.col("label") == 1, each / max(1, counts.get(1, 0))).otherwise(each / max(1, counts.get(0, 0)))
-    sample = rows.filter(place < chance).limit(3 * each).orderBy(F.xxhash64("text"), "label").toArrow()
+    place = F.xxhash64(F.col("key").cast("string"))
+    chosen = [labels.filter(F.col("label") == value).distinct().orderBy(place, "key").limit(each) for value in (0, 1)]
+    chosen = F.broadcast(chosen[0].unionAll(chosen[1]))
+    texts = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")).join(chosen, "key")
+    sample = texts.groupBy("key", "label").agg(F.min("text").alias("text")).orderBy(place, "key", "label").select("text", "label").toArrow()
     column = sample["text"].combine_chunks() if sample.num_rows else pa.array([], pa.string())
     return column, sample["label"].to_numpy().astype(np.int64), (counts.get(0, 0) / total, counts.get(1, 0) / total)
 

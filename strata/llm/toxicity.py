@@ -12,9 +12,9 @@ from strata.llm.subwords import Classifier, fit_classifier, sample_labelled, sco
 PAIR = 2
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Classifier:
-    """Learn from texts labelled 1 (toxic) or 0; other labels are left out."""
-    return fit_classifier(*sample_labelled(labelled, text, label), PAIR, searching=True)
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Classifier:
+    """Learn from the texts whose keys are labelled 1 (toxic) or 0; other labels are left out."""
+    return fit_classifier(*sample_labelled(docs, labels, text, label, key), PAIR, searching=True)
 
 
 def score_toxicity(docs: DataFrame, model: Classifier, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ def text(rng, insult: str | None) -> str:
 def test_insults_are_found_in_long_texts_and_with_new_endings(spark, odd_docs, no_docs):
     rng = random.Random(5)
     train = [(text(rng, rng.choice(INSULTS) + rng.choice(["", "s", "ed"]) if i % 4 == 0 else None), int(i % 4 == 0)) for i in range(800)] + [(None, 0), ("", 0), ("x", None), ("y", 7)]
-    model = fit_toxicity(spark.createDataFrame(train, "text string, toxic int"))
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(train)], "doc_id int, text string, toxic int")
+    model = fit_toxicity(table, table)
     test = [(text(rng, rng.choice(INSULTS) + "ing" if i % 2 else None), i % 2) for i in range(200)]
     rows = score_toxicity(spark.createDataFrame(test, "text string, truth int"), model).collect()
     assert sum((r.score >= 0.5) == r.truth for r in rows) >= 190
@@ -29,9 +30,10 @@ def test_noise_is_told_from_prose(spark, odd_docs, no_docs):
     rng = random.Random(6)
     noise = lambda: " ".join(w + rng.choice(["###", "$$$", "!!"]) for w in rng.choices(PLAIN, k=60))
     rows = [(text(rng, None), 1) if i % 3 else (noise(), 0) for i in range(500)]
-    model = fit_quality(spark.createDataFrame(rows[:400], "text string, quality int"))
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows[:400])], "doc_id int, text string, quality int")
+    model = fit_quality(table, table)
     scored = score_quality(spark.createDataFrame(rows[400:], "text string, truth int"), model).collect()
     assert sum((r.score >= 0.5) == r.truth for r in scored) >= 97
     assert score_quality(odd_docs, model).count() == 10
-    unlabelled = fit_quality(no_docs.withColumnRenamed("hits", "quality"))
+    unlabelled = fit_quality(odd_docs, no_docs.withColumnRenamed("hits", "quality"))
     assert {r.score for r in score_quality(odd_docs, unlabelled).collect()} == {0.5}
