@@ -33,8 +33,11 @@ from strata.llm.tables import order_of, saved
 PERCENT = 75
 #: The share of a set that it shows beyond the least, so that a partner must meet several of its first shingles.
 EXTRA = 0.1
-MIN_HASHES = 3
+#: Near copies are in one group unless all of these differ; the more there are, the fewer groups hold the same shingles.
+MIN_HASHES = 6
 BLOCK_SETS = 1000
+#: Distinct shingles of a block that are compared at once.
+COMPARED = 2000
 #: Keys of eight bytes that may be sent to every task.
 SENT_KEYS = 1_000_000
 #: First shingles held by a task at once.
@@ -182,11 +185,11 @@ def _open_block(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
     common = np.zeros((len(asks), len(hosts)), np.float32)
     order = np.argsort(where, kind="stable")
-    cuts = np.append(np.arange(0, len(tokens), 20_000), len(tokens))
+    cuts = np.append(np.arange(0, len(tokens), COMPARED), len(tokens))
     edges = np.searchsorted(where[order], cuts)
     for low, begin, end in zip(cuts[:-1], edges[:-1], edges[1:], strict=True):
         own = order[begin:end]
-        part = np.zeros((len(rows), min(20_000, len(tokens) - low)), np.float32)
+        part = np.zeros((len(rows), min(COMPARED, len(tokens) - low)), np.float32)
         part[owner[own], where[own] - low] = 1
         common += part[asks] @ part[hosts].T
     linked = 100 * common >= PERCENT * (sizes[asks][:, None] + sizes[hosts][None, :] - common)
