@@ -33,8 +33,13 @@ _SIXTEEN = np.uint64(16)
 @cache
 def _folded() -> np.ndarray:
     """For every code point: its lower-case letter in 16 bits, or a blank."""
-    letters = ((c, chr(c)) for c in range(0x110000))
-    return np.fromiter(((ord(low) & 0xFFFF if len(low := s.lower()) == 1 else c & 0xFFFF) or 1 if s.isalpha() else 32 for c, s in letters), np.uint16, 0x110000)
+    characters = list(map(chr, range(0x110000)))
+    letters = np.fromiter(map(str.isalpha, characters), bool, len(characters))
+    lower = np.fromiter((ord(low) if len(low := s.lower()) == 1 else ord(s) for s in characters), np.uint32, len(characters)).astype(np.uint16)
+    # No letter may become a blank or a zero, which mean something else.
+    lower[letters & (lower == 0)], lower[letters & (lower == 32)] = 1, 2
+    lower[~letters] = 32
+    return lower
 
 
 def character_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

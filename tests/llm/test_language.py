@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from strata.llm import language
 from strata.llm.language import character_runs, fit_languages, identify_languages
 
 #: Made-up languages of a few syllables each.
@@ -54,3 +55,9 @@ def test_every_language_is_learned_and_has_a_limit(spark):
     assert models.languages == ["often", *(lang for _, lang in rare)] == list(sorted(models.limits))
     found = identify_languages(spark.createDataFrame(rare, "text string, truth string"), models).collect()
     assert len(found) == 220 and all(r.lang_pred == r.truth and r.accepted for r in found)
+
+
+def test_every_letter_is_told_from_a_blank():
+    kinds = language._folded()
+    letters = [c for c in range(0x110000) if chr(c).isalpha()]
+    assert not set(kinds[letters].tolist()) & {0, 32} and kinds[ord("A")] == ord("a") and kinds[ord("1")] == 32
