@@ -167,6 +167,7 @@ def judge_documents(docs: DataFrame, text: str = "text", language: str | None =
     quartiles = [F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"__{c}") for c in LEAST_SPREAD]
     sound = measured.filter(~F.col("base_failed"))
     own = sound.groupBy("__group").agg(F.count("*").alias("__n"), *quartiles).filter(F.col("__n") >= OWN_BANDS)
+    own = saved(own, "bands")
     overall = sound.agg(*quartiles).first()
     inside = []
     for measure, least in LEAST_SPREAD.items():
