@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
@@ -33,11 +34,23 @@ def _ship_package(application: str) -> str:
     return str(archive)
 
 
+def release_memory() -> None:
+    """Give memory that a step has freed back to the system, as Python workers stay on for later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow`` whose workers can import this library wherever they run."""
     if Path(__file__).exists():
         _ship_package(df.sparkSession.sparkContext.applicationId)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return df.mapInArrow(run, schema)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import lists, map_batches, mix, shingle_sets
+from strata.llm.batches import lists, map_batches, mix, release_memory, shingle_sets
 from strata.llm.components import connected_components
 from strata.llm.tables import order_of, saved
 
@@ -41,7 +41,7 @@ COMPARED = 2000
 #: Keys of eight bytes that may be sent to every task.
 SENT_KEYS = 1_000_000
 #: First shingles held by a task at once.
-HELD = 2_000_000
+HELD = 500_000
 _MANY = -1
 
 
@@ -170,6 +170,12 @@ def _sets_of(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFra
 
 def _open_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Compare the sets that ask for a block with its members: a spanning forest of their links, as ``a`` and ``b``."""
+    links = _compare(rows)
+    release_memory()
+    return links
+
+
+def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     ids, sizes = rows["set_id"].to_numpy(), rows["n"].to_numpy()
     guest = rows["guest"].to_numpy()
     asks = np.flatnonzero(guest) if guest.any() else np.arange(len(rows))

@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import _RADIX, _powers, map_batches, mix, text_chunks
+from strata.llm.batches import _RADIX, _powers, map_batches, mix, release_memory, text_chunks
 
 #: Texts of each label that a classifier is fitted on, at most.
 TRAINING_TEXTS = 2000
 #: Subwords whose scores are looked up at once in training.
 LOOKED_UP = 1 << 20
-#: Bytes of text scored at once.
+#: Bytes of text scored or learned from at once.
 SCORED_BYTES = 1 << 18
 
 #: The n-gram lengths in characters; 0 stands for whole words.
@@ -111,17 +111,18 @@ class Bags:
     @classmethod
     def of(cls, chunks) -> Bags:
         """From the chunks that ``batches.text_chunks`` gives."""
-        ids, words, first = [], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
+        # One growing buffer, as joining arrays at the end would take their memory twice.
+        ids, words, first = bytearray(), [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
         for _, _, data, offsets in chunks:
             found = find_subwords(data, offsets)
             if len(found.words):
                 at = np.concatenate([np.flatnonzero(here) for here in found.here])
                 at, own = np.where(at < found.words[0], found.words[0], at), np.concatenate([i[h] for i, h in zip(found.ids, found.here, strict=True)])
                 order = np.argsort(at, kind="stable")
-                ids.append(own[order])
+                ids += own[order].tobytes()
                 words.append(words[-1][-1] + np.append(np.searchsorted(at[order], found.words[1:]), len(own)))
             first.append(first[-1][-1] + found.first[1:])
-        return cls(np.concatenate(ids) if ids else np.empty(0, np.int32), np.concatenate(words), np.concatenate(first))
+        return cls(np.frombuffer(ids, np.int32), np.concatenate(words), np.concatenate(first))
 
 
 def passage_starts(first: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +147,9 @@ def train(bags: Bags, labels: np.ndarray, passage: int, searching: bool, epochs:
     highest-scoring passage.  Returns each subword's part in the score and the score's constant term.
     """
     random = np.random.default_rng(seed)
-    vectors = random.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
+    vectors = random.random((BUCKETS, size), np.float32)
+    vectors -= 0.5
+    vectors *= 2 / size
     weights, constant = random.uniform(-1, 1, size), 0.0
     speed, speed_w = np.full(BUCKETS, 1e-6), 1e-6
     texts_with = np.zeros(BUCKETS, np.int64)
@@ -161,7 +164,7 @@ def train(bags: Bags, labels: np.ndarray, passage: int, searching: bool, epochs:
         return np.zeros(BUCKETS), 0.0
     share = labels[usable].mean()
     for epoch in range(epochs):
-        table = vectors @ weights
+        table = vectors @ weights.astype(np.float32)
         chosen = of_text[usable] + (random.random(len(usable)) * np.diff(of_text)[usable]).astype(np.int64)
         texts = usable
         if searching and epoch >= epochs // 3:
@@ -236,7 +239,7 @@ def fit_classifier(texts: pa.Array, labels: np.ndarray, shares: tuple[float, flo
     if len(set(labels[rest].tolist())) < 2:
         rest[:] = True
     learned = ~rest if not rest.all() else rest
-    table = train(Bags.of(text_chunks(texts.filter(pa.array(learned)))), labels[learned], passage, searching)[0]
+    table = train(Bags.of(text_chunks(texts.filter(pa.array(learned)), SCORED_BYTES)), labels[learned], passage, searching)[0]
     model = Classifier(table.astype(np.float32), passage, searching)
     raw, own = model.raw(texts.filter(pa.array(rest))), labels[rest]
     weight = np.where(own == 1, shares[1] / own.mean(), shares[0] / (1 - own.mean()))
@@ -248,6 +251,7 @@ def fit_classifier(texts: pa.Array, labels: np.ndarray, shares: tuple[float, flo
         curve = (x * (weight * p * (1 - p))[:, None]).T @ x + np.diag([0.1, 1e-6])
         step -= np.clip(np.linalg.solve(curve, slope), -2, 2)
     model.slope, model.shift = float(step[0] / spread), float(step[1] - step[0] * middle / spread)
+    release_memory()
     return model
 
 
