@@ -23,7 +23,8 @@ def test_point_lookup_prunes_partitions(spark):
 
 def test_vendor_lookup_reads_one_folder(spark):
     scan = " ".join(_scan_lines(_plan(trips.trips_vendor_lookup(spark, data_dir()))))
-    assert "PartitionFilters: [isnotnull(vendor_name" in scan and "= VTS)" in scan
+    filters = scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "vendor_name__folder" in filters and "_VTS" in filters
     assert "EqualTo(Passenger_Count,0.0)" in scan
 
 
