@@ -11,6 +11,7 @@ Spans are in characters, from 0, without the end.  A null or empty text has none
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +27,26 @@ LEAST_VALUE = 12
 LEAST_RATIO = 0.35
 #: Pairs' worth of trust in single characters.
 UNSEEN = 5
+#: Spans handled together.
+BLOCK = 128
 _SPAN = "array<struct<start:int,rank:int,end:int,match:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Use a value that is worked out once, however often a function inside ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into blocks, so that a step which copies what it has so far copies one block at most."""
+    starts = lambda own: F.filter(F.sequence(F.lit(1), F.size(own) + 1, F.lit(BLOCK)), lambda at: at <= F.size(own))
+    return _once(items, lambda own: F.transform(starts(own), lambda at: F.slice(own, at, F.lit(BLOCK))))
+
+
 def _spans(text: Column, pattern: str, rank: int) -> Column:
     """Every match with its place: the text between matches and the matches themselves take turns."""
     gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
+    none = F.array().cast(_SPAN)
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
@@ -40,8 +54,24 @@ def _spans(text: Column, pattern: str, rank: int) -> Column:
         one = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), pair["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
 
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(matches)), matches, lambda a, b: F.struct(a.alias("gap"), b.alias("match")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda state: state["found"])).otherwise(F.array().cast(_SPAN))
+    def add_block(done: Column, block: Column) -> Column:
+        at = F.coalesce(F.try_element_at(done, F.lit(-1))["at"], F.lit(0))
+        return F.concat(done, F.array(F.aggregate(block, F.struct(at.alias("at"), none.alias("found")), add)))
+
+    # The text after the last match has no match beside it.
+    pairs = F.filter(F.zip_with(gaps, matches, lambda a, b: F.struct(a.alias("gap"), b.alias("match"))), lambda pair: pair["match"].isNotNull())
+    start = F.array().cast(f"array<struct<at:int,found:{_SPAN}>>")
+    found = F.aggregate(_blocks(pairs), start, add_block, lambda done: F.flatten(F.transform(done, lambda block: block["found"])))
+    return F.when(text.rlike(pattern), found).otherwise(none)
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others, which are sorted by start."""
+    last = lambda block: F.array_max(F.transform(block, lambda s: s["end"]))
+    blocks = F.transform(_blocks(others), lambda block: F.struct(block[0]["start"].alias("start"), last(block).alias("end"), block.alias("spans")))
+    meet = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    kept = lambda near: F.filter(spans, lambda s: ~F.exists(near, lambda block: meet(block, s) & F.exists(block["spans"], lambda other: meet(other, s))))
+    return _once(blocks, kept)
 
 
 def known_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -101,9 +131,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> Da
         return F.aggregate(steps, F.lit(0.0), lambda a, b: a + b) / F.size(codes)
 
     own = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     found = known_spans(docs, text).withColumn("__long", _spans(own, CANDIDATE, 3))
-    extra = F.filter(F.filter("__long", apart), lambda s: ratio(s) >= LEAST_RATIO)
+    extra = F.filter(_apart(F.col("__long"), F.col("known")), lambda s: ratio(s) >= LEAST_RATIO)
     return found.withColumn("secrets", F.array_sort(F.concat("known", extra))).drop("__long")
 
 
@@ -115,13 +144,24 @@ def span_list(spans: str) -> Column:
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """Replace every span in ``secrets`` by a mark; spans that overlap become one mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     own = F.col(f"`{text}`")
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(own, state["at"] + 1, span["start"] - state["at"])
+    def add(state: Column, span: Column) -> Column:
+        gap = F.substring(state["part"], state["at"] - state["from"] + 1, span["start"] - state["at"])
         out = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+        return F.struct(state["from"].alias("from"), state["part"].alias("part"), F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        """Take the part of the text that a block of spans lies in, and mark them there."""
+        at = F.coalesce(F.try_element_at(done, F.lit(-1))["at"], F.lit(0))
+        part = F.substring(own, at + 1, F.array_max(F.transform(block, lambda s: s["end"])) - at)
+        marked = F.aggregate(block, F.struct(at.alias("from"), part.alias("part"), at.alias("at"), F.lit("").alias("out")), add)
+        return F.concat(done, F.array(marked))
+
+    def joined(done: Column) -> Column:
+        rest = F.substring(own, F.element_at(done, -1)["at"] + 1, F.length(own))
+        return F.concat(F.array_join(F.transform(done, lambda block: block["out"]), ""), rest)
 
-    clean = F.aggregate("secrets", start, step, lambda s: F.concat(s["out"], F.substring(own, s["at"] + 1, F.length(own))))
+    start = F.array().cast("array<struct<from:int,part:string,at:int,out:string>>")
+    clean = F.aggregate(_blocks(F.col("secrets")), start, add_block, joined)
     return docs.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(own))

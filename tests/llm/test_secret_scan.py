@@ -43,3 +43,19 @@ def test_known_secrets_in_one_of_very_many_documents_are_learned_from(spark):
     docs = often.unionAll(spark.createDataFrame([(known,), (loose,)], "text string"))
     masked = corpus_pipeline.mask_secrets(spark, docs, "")
     assert masked.filter("text LIKE 'see %'").first()["text"] == "see [secret] now"
+
+
+def test_very_many_secrets_in_one_text_match_a_plain_search(spark):
+    rng = random.Random(7)
+    words = [rng.choice([f"token={random_string(rng, 14)}", f"é {KEY}", f"{rng.getrandbits(80):x}", f"api_key: {rng.getrandbits(90):x}", "😀 plain", random_string(rng)]) for _ in range(3000)]
+    text = " ".join(words)
+    spans = [(m.start(), 0, m.end()) for m in re.finditer(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[1]) >= 12]
+    spans += [(m.start(), rank, m.end()) for rank, form in ((1, "AKIA[A-Z0-9]{14,}"), (2, "[0-9a-f]{16,}")) for m in re.finditer(form, text)]
+    loose = [(m.start(), 3, m.end()) for m in re.finditer("[A-Za-z0-9+/_-]{20,}", text) if not any(a < m.end() and m.start() < b for a, _, b in spans)]
+    rows = find_secrets(spark.createDataFrame([(text,)], "text string"), [1.0] * 128 * 128)
+    assert [(s["start"], s["rank"], s["end"]) for s in rows.first()["secrets"]] == sorted(spans + loose)
+    marked, at = "", 0
+    for start, _, end in sorted(spans + loose):
+        marked += text[at:start] + "[secret]" if start >= at else ""
+        at = max(at, end)
+    assert redact(rows).first()["text"] == marked + text[at:]
