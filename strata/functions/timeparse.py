@@ -64,7 +64,11 @@ def format_month_first(c) -> Column:
     return F.when(c.isNotNull(), F.to_csv(F.struct(c), {"timestampFormat": MONTH_FIRST_PATTERN, "timeZone": "UTC"}))
 
 
+def day_of(c) -> Column:
+    """A timestamp's day in UTC, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def month_of(c) -> Column:
     """First day of a timestamp's month in UTC, whatever the session time zone."""
-    days = F.floor(F.unix_seconds(_col(c)) / 86400).cast("int")
-    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
+    return F.trunc(day_of(c), "month")

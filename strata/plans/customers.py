@@ -18,7 +18,7 @@ from strata.operators.profiling import null_and_empty_counts
 from strata.sources.files import read_named, table_path
 from strata.sources.landing import append_landing_files, landing_summary, read_landing_records
 from strata.streaming.silver import read_silver, run_silver, silver_rows
-from strata.workspace import new_dir
+from strata.workspace import new_dir, stored
 
 FEED_COLUMNS = [
     "id", "firstname", "lastname", "email", "address", "operation",
@@ -37,6 +37,17 @@ SELECT id, count(address) AS address_count, count(email) AS email_count,
 FROM ({SILVER_SQL}) s GROUP BY id
 """
 
+CUSTOMERS_BY_PERSON_SQL = f"""
+WITH RECURSIVE silver AS ({SILVER_SQL}),
+links AS (SELECT DISTINCT id, lower(trim(email, ' ')) AS email FROM silver WHERE trim(email, ' ') <> ''),
+pairs AS (SELECT DISTINCT a.id, b.id AS other FROM links a JOIN links b USING (email)),
+reached AS (SELECT id, id AS other FROM silver UNION SELECT r.id, p.other FROM reached r JOIN pairs p ON p.id = r.other),
+persons AS (SELECT id, min(other) AS person_id FROM reached GROUP BY id)
+SELECT person_id, count(DISTINCT id) AS ids, count(address) AS address_count, count(email) AS email_count,
+       count(firstname) AS firstname_count, count(lastname) AS lastname_count
+FROM silver JOIN persons USING (id) GROUP BY person_id
+"""
+
 CUSTOMERS_UPDATED_SQL = f"SELECT * FROM ({SILVER_SQL}) s WHERE operation = 'UPDATE'"
 
 RULE_FAILURES_SQL = """
@@ -166,6 +177,12 @@ def customers_updated(spark: SparkSession, folder: str) -> DataFrame:
     return gold.materialize(gold.customers_updated(silver), new_dir(spark, "customers_updated"))
 
 
+def customers_by_person(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold aggregate per person; the table of each id's person is stored for other jobs."""
+    silver = silver_rows(read_feed(spark, folder))
+    return gold.counts_per_person(silver, stored(gold.people(silver), "customer_people"))
+
+
 def customer_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's current record after its valid events; deleted customers are absent."""
     return gold.current_state(valid_events(read_feed(spark, folder)))

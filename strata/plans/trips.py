@@ -26,13 +26,13 @@ CORRECTED_MONTHS = ["2009-01", "2009-02", "2009-03"]
 PAYMENTS = [("cash", "Cash"), ("credit", "Credit"), ("no charge", "No Charge"), ("dispute", "Dispute")]
 
 # DuckDB form of the datetime text parser (same shape rule, then a checked parse).
-_DUCK_TS = (
+DUCK_DATETIME = (
     "CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?$') "
     "THEN TRY_CAST({c} AS TIMESTAMP) END"
 )
 
 TRIP_DURATION_SQL = f"""
-WITH t AS (SELECT {_DUCK_TS.format(c='Trip_Pickup_DateTime')} AS p, {_DUCK_TS.format(c='Trip_Dropoff_DateTime')} AS d
+WITH t AS (SELECT {DUCK_DATETIME.format(c='Trip_Pickup_DateTime')} AS p, {DUCK_DATETIME.format(c='Trip_Dropoff_DateTime')} AS d
            FROM taxi_trips),
      q AS (SELECT (epoch(date_trunc('second', d)) - epoch(date_trunc('second', p))) / 60.0 AS m
            FROM t WHERE year(p) = 2009)
@@ -41,7 +41,7 @@ SELECT CAST(2009 AS INTEGER) AS year, count(m) AS trips, avg(m) AS mean_minutes,
 """
 
 TRIPS_PER_YEAR_SQL = f"""
-SELECT CAST(year({_DUCK_TS.format(c='Trip_Pickup_DateTime')}) AS INTEGER) AS pickup_year, count(*) AS trips
+SELECT CAST(year({DUCK_DATETIME.format(c='Trip_Pickup_DateTime')}) AS INTEGER) AS pickup_year, count(*) AS trips
 FROM taxi_trips GROUP BY ALL
 """
 
@@ -56,14 +56,14 @@ FROM (SELECT *, count(*) AS c FROM taxi_trips GROUP BY ALL) GROUP BY vendor_name
 
 TRIPS_DEDUPE_SQL = "SELECT DISTINCT * FROM taxi_trips"
 # DuckDB rounds the binary double; round its shortest decimal text instead, halves away from zero.
-_DUCK_ROUND = "CAST(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE)"
+DUCK_ROUNDED = "CAST(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38, 12)), {places}) AS DOUBLE)"
 TRIPS_CLEAN_SQL = f"""
 SELECT DISTINCT vendor_name,
-       {_DUCK_TS.format(c='Trip_Pickup_DateTime')} AS Trip_Pickup_DateTime,
-       {_DUCK_TS.format(c='Trip_Dropoff_DateTime')} AS Trip_Dropoff_DateTime,
+       {DUCK_DATETIME.format(c='Trip_Pickup_DateTime')} AS Trip_Pickup_DateTime,
+       {DUCK_DATETIME.format(c='Trip_Dropoff_DateTime')} AS Trip_Dropoff_DateTime,
        CAST(Passenger_Count AS INTEGER) AS Passenger_Count, Trip_Distance,
-       {_DUCK_ROUND.format(c='Start_Lon')} AS Start_Lon, {_DUCK_ROUND.format(c='Start_Lat')} AS Start_Lat, Rate_Code, store_and_forward,
-       {_DUCK_ROUND.format(c='End_Lon')} AS End_Lon, {_DUCK_ROUND.format(c='End_Lat')} AS End_Lat, lower(Payment_Type) AS Payment_Type,
+       {DUCK_ROUNDED.format(c='Start_Lon', places=4)} AS Start_Lon, {DUCK_ROUNDED.format(c='Start_Lat', places=4)} AS Start_Lat, Rate_Code, store_and_forward,
+       {DUCK_ROUNDED.format(c='End_Lon', places=4)} AS End_Lon, {DUCK_ROUNDED.format(c='End_Lat', places=4)} AS End_Lat, lower(Payment_Type) AS Payment_Type,
        Fare_Amt, surcharge, mta_tax, Tip_Amt, Tolls_Amt, Total_Amt
 FROM taxi_trips
 WHERE vendor_name IS NOT NULL AND Passenger_Count = floor(Passenger_Count) AND Passenger_Count BETWEEN 1 AND 10
@@ -77,7 +77,7 @@ FROM ({TRIPS_CLEAN_SQL}) GROUP BY ALL
 """
 TRIPS_TABLE_SQL = "SELECT * FROM taxi_trips"
 TRIPS_MONTH_RELOAD_SQL = f"""
-WITH months AS (SELECT strftime({_DUCK_TS.format(c='Trip_Pickup_DateTime')}, '%Y-%m') AS pickup_month, * FROM taxi_trips)
+WITH months AS (SELECT strftime({DUCK_DATETIME.format(c='Trip_Pickup_DateTime')}, '%Y-%m') AS pickup_month, * FROM taxi_trips)
 SELECT * FROM months WHERE coalesce(pickup_month NOT IN ('2009-01', '2009-02', '2009-03'), true)
 UNION ALL
 SELECT DISTINCT * FROM months WHERE pickup_month IN ('2009-01', '2009-02', '2009-03')
