@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from strata.plans.customers import customer_silver_backfill
+from strata.sources.landing import promote_rescued
 
 
 def test_operations_and_event_times_are_mended(spark, tmp_path):
@@ -28,3 +29,18 @@ def test_operations_and_event_times_are_mended(spark, tmp_path):
         ("a", "APPEND", "12-01-2026 08:00:00"), ("b", "UPDATE", "12-11-2026 10:00:00"), ("c", "DELETE", "12-11-2026 10:00:00"),
     ]
     assert len({r.replayed_at for r in out}) == 1 and out[0].replayed_at
+
+
+def test_new_fields_leave_the_rescued_data(spark):
+    # Made-up rescued data, each with what is left of it, the phone and the extra number.
+    cases = [
+        ('{"phone":"1"}', None, "1", None), ('{"extra":7,"phone":null}', None, None, 7), ('{"extra":-9223372036854775808}', None, None, -(2**63)),
+        ('{"extra":9223372036854775808}', '{"extra":9223372036854775808}', None, None), ('{"phone":5, "extra":1}', '{"phone":5}', None, 1),
+        ('{"extra": 1.0}', '{"extra": 1.0}', None, None), ('{"extra":1e2}', '{"extra":1e2}', None, None), ('{"extra":"1"}', '{"extra":"1"}', None, None),
+        ('{"Phone":"1"}', '{"Phone":"1"}', None, None), ('{"phone":"1","a":{"phone":2}}', '{"a":{"phone":2}}', "1", None),
+        ('{"phone":"1","phone":"2"}', '{"phone":"1","phone":"2"}', None, None), ("[1]", "[1]", None, None), ("no json", "no json", None, None),
+        ("", "", None, None), (None, None, None, None), ("{}", None, None, None),
+    ]
+    rows = spark.createDataFrame([(i, case[0]) for i, case in enumerate(cases)], "n int, _rescued_data string")
+    found = promote_rescued(rows, {"phone": "string", "extra": "bigint"}).orderBy("n").collect()
+    assert [tuple(r)[1:] for r in found] == [case[1:] for case in cases]
