@@ -25,6 +25,8 @@ from strata.llm.tokens import default_tokenizer, encoder
 SEQUENCE_TOKENS = 1024
 #: Rows of three numbers that may be sent to every task.
 SENT_ROWS = 500_000
+#: Texts encoded together.
+ENCODED_ROWS = 250
 #: More pieces of one length than there can be; it joins a length and a number to one sortable number.
 _STRIDE = 1 << 48
 
@@ -125,8 +127,8 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", end
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for whole in batches:
-            for begin in range(0, whole.num_rows, 1000):
-                batch = whole.slice(begin, 1000)
+            for begin in range(0, whole.num_rows, ENCODED_ROWS):
+                batch = whole.slice(begin, ENCODED_ROWS)
                 rows, cut = [], []
                 for row, ids in enumerate(encoder(tokenizer).encode(batch.column(1))):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
@@ -140,6 +142,8 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", end
                 columns = [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crc), pa.array(task_, pa.int32()), pa.array(number)]
                 names = [key, "piece", "start", "length", "ids_crc32", "task", "number"]
                 yield pa.RecordBatch.from_arrays([*columns, lists(cut, pa.int32())] if with_ids else columns, names=[*names, "ids"] if with_ids else names)
+        # Workers stay on for later stages, which need the memory more than the pieces.
+        encoder(tokenizer).known.clear()
 
     schema = f"`{key}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, task int, number bigint" + ", ids array<int>" * with_ids
     pieces = saved(map_batches(docs.select(F.col(f"`{key}`"), F.col(f"`{text}`")), tokenize, schema), "pieces")
