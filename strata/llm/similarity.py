@@ -5,11 +5,11 @@ Documents of one set count as one.  The join runs in four steps:
 
 1.  Linked sets have most shingles in common, so some of the first ones by hash, too.  Sets whose first shingles hardly occur in any
     other set drop out after one shuffle of those; then those with too few shared shingles in all.
-2.  What is left is partitioned into groups of similar sets: those connected by equal minimum hashes, in blocks of bounded size.
+2.  What is left is partitioned into groups of similar sets: those connected by several equal minimum hashes, in blocks of bounded size.
 3.  The token-group matrix says which shingles each group holds.  A set looks up only so many of its rarest ones that one of them must
-    lie in every other group with a partner.
+    lie in every larger group with a partner; so a large group is not taken apart for each small one that resembles it.
 4.  Only the groups found are opened, and its own.  There the overlap of a set with the union of a block bounds its overlap with every
-    member, and sets within the bound are compared with all members at once.
+    member, and sets within the bound are compared with all members at once.  A block travels once for many sets that ask for it.
 
 No link is lost.  Hashes have 63 bits.  Links inside a block leave it as a spanning forest, never as all pairs.
 """
@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import lists, map_batches, mix, release_memory, shingle_sets
@@ -33,8 +34,10 @@ from strata.operators.components import connected_components
 PERCENT = 75
 #: The share of a set that it shows beyond the least, so that a partner must meet several of its first shingles.
 EXTRA = 0.1
-#: Near copies are in one group unless all of these differ; the more there are, the fewer groups hold the same shingles.
+#: Sets are put in one group if so many of their minimum hashes are equal.  One alone could be that of a passage that many texts quote,
+#: and would join these to ever larger groups as a table grows.
 MIN_HASHES = 6
+EQUAL_HASHES = 3
 BLOCK_SETS = 1000
 #: Distinct shingles of a block that are compared at once.
 COMPARED = 2000
@@ -214,37 +217,59 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[moved], "b": labels[moved]})
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that connect all sets with a partner among some candidates."""
-    lows = sets.select("set_id", F.posexplode("lows").alias("place", "low"))
-    heads = lows.groupBy("place", "low").agg(F.min("set_id").alias("head"))
-    groups = connected_components(lows.join(heads, ["place", "low"]).select(F.col("set_id").alias("a"), F.col("head").alias("b")))
+def _groups(sets: DataFrame) -> DataFrame:
+    """Partition sets into groups of similar ones: ``set_id``, ``n``, ``tokens``, its ``group`` (how many sets it has, and its number) and a block, ``place``."""
+    marks = F.array(*(F.xxhash64(F.lit(str(some)), *(F.col("lows")[i] for i in some)) for some in combinations(range(MIN_HASHES), EQUAL_HASHES)))
+    marks = sets.select("set_id", F.explode(marks).alias("mark"))
+    heads = marks.groupBy("mark").agg(F.min("set_id").alias("head"))
+    groups = connected_components(marks.join(heads, "mark").select(F.col("set_id").alias("a"), F.col("head").alias("b")))
     grouped = sets.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    blocks = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    place = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    members = grouped.join(blocks, "component").select("set_id", "n", "tokens", "component", "blocks", place.alias("place"), F.xxhash64("component", place).alias("block"))
-    members = saved(members, "groups")
-
-    cells = members.select("set_id", "n", "component", "block", F.explode("tokens").alias("token"))
-    across = cells.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("token")
-    cells = saved(cells.join(across, "token"), "cells")
-    matrix = cells.select(F.col("component").alias("host"), "token").distinct()
+    sizes = grouped.groupBy("component").agg(F.count("*").alias("sets"))
+    place = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("sets") / BLOCK_SETS))
+    return grouped.join(sizes, "component").select("set_id", "n", "tokens", F.struct("sets", "component").alias("group"), place.alias("place"))
+
+
+def _asked(members: DataFrame) -> DataFrame:
+    """The larger groups (``host``) in which each set of a smaller one could have a partner, found by its rarest shingles."""
+    cells = members.select("set_id", "n", "group", F.explode("tokens").alias("token"))
+    matrix = saved(cells.select("group", "token").distinct(), "matrix")
+    shared = matrix.groupBy("token").agg(F.count("*").alias("spread"), F.max("group").alias("largest")).filter("spread > 1")
+    shared = saved(shared, "shared-shingles")
     rare = F.sort_array(F.collect_list(F.struct("spread", "token")))
-    probes = cells.join(matrix.groupBy("token").agg(F.count("*").alias("spread")), "token").groupBy("set_id", "n", "component", "block").agg(rare.alias("rare"))
+    strays = cells.join(shared, (cells["token"] == shared["token"]) & (cells["group"] < shared["largest"])).select("set_id", "n", "group", "spread", shared["token"])
+    probes = strays.groupBy("set_id", "n", "group").agg(rare.alias("rare"))
     spare = F.size("rare") - F.ceil(F.col("n") * PERCENT / 100) + 1
-    probes = probes.filter(spare > 0).select("set_id", "component", "block", F.explode(F.slice("rare", F.lit(1), spare.cast("int"))["token"]).alias("token"))
-    asked = probes.join(matrix, "token").filter("component < host").select("set_id", "block", "host").distinct()
-    numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("number")
-    asked = asked.join(blocks.withColumnRenamed("component", "host"), "host").select("set_id", "block", "host", numbers)
-    later = F.explode(F.sequence(F.col("place") + 1, F.col("blocks") - 1)).alias("number")
-    within = members.filter(F.col("place") < F.col("blocks") - 1).select("set_id", "block", F.col("component").alias("host"), later)
-    asked = asked.unionAll(within).select("set_id", "block", F.xxhash64("host", "number").alias("host"))
-
-    pairs = asked.select("block", "host").distinct()
-    guests = asked.join(members.drop("block"), "set_id").select("set_id", "n", "tokens", "block", "host", F.lit(True).alias("guest"))
-    hosts = pairs.join(members.withColumnRenamed("block", "host"), "host").select("set_id", "n", "tokens", "block", "host", F.lit(False).alias("guest"))
-    own = members.select("set_id", "n", "tokens", "block", F.col("block").alias("host"), F.lit(False).alias("guest"))
-    return guests.unionAll(hosts).unionAll(own).groupBy("block", "host").applyInPandas(_open_block, "a bigint, b bigint")
+    probes = probes.filter(spare > 0).select("set_id", F.col("group").alias("own"), F.explode(F.slice("rare", F.lit(1), spare.cast("int"))["token"]).alias("token"))
+    probes = saved(probes, "probes")
+    return probes.join(matrix, (probes["token"] == matrix["token"]) & (probes["own"] < matrix["group"])).select("set_id", F.col("group").alias("host")).distinct()
+
+
+def _meetings(sets: DataFrame) -> DataFrame:
+    """Which sets meet: the members of a block, ``component`` and ``place``, and in turns the guests that could have a partner there."""
+    members = saved(_groups(sets), "groups")
+
+    def last(group: str) -> Column:
+        return F.ceil(F.col(f"{group}.sets") / BLOCK_SETS) - 1
+
+    across = _asked(members).select("set_id", "host.component", F.explode(F.sequence(F.lit(0).cast("bigint"), last("host"))).alias("place"))
+    later = F.explode(F.sequence(F.col("place") + 1, last("group"))).alias("place")
+    within = members.filter(F.col("place") < last("group")).select("set_id", "group.component", later)
+    asked = saved(across.unionAll(within), "asked")
+
+    turns = asked.groupBy("component", "place").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("turns"))
+    turn = F.pmod(F.xxhash64("set_id", "place"), F.col("turns")).alias("turn")
+    guests = asked.join(turns, ["component", "place"]).select("set_id", "component", "place", turn).join(members.select("set_id", "n", "tokens"), "set_id")
+    blocks = members.select("set_id", "n", "tokens", "group.component", "place", "group.sets")
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("turns") - 1)).alias("turn")
+    columns = ["set_id", "n", "tokens", "component", "place"]
+    hosts = blocks.join(turns, ["component", "place"]).select(*columns, every)
+    own = blocks.filter("sets > 1").select(*columns, F.lit(-1).cast("bigint").alias("turn"))
+    return guests.select(*columns, "turn", F.lit(True).alias("guest")).unionAll(hosts.unionAll(own).withColumn("guest", F.lit(False)))
+
+
+def _links(sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all sets with a partner among some candidates."""
+    return _meetings(sets).groupBy("component", "place", "turn").applyInPandas(_open_block, "a bigint, b bigint")
 
 
 def _classes(docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -39,6 +39,15 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), low[i]) for i, s in sets.items()}
 
 
+def test_a_quoted_passage_does_not_make_unlike_texts_meet(spark, monkeypatch):
+    """Made-up texts that have nothing in common but one passage; small blocks, so that large groups would be compared block by block."""
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 10)
+    passage = [f"quoted{i}" for i in range(14)]
+    docs = spark.createDataFrame([(i, " ".join([f"t{i}w{j}" for j in range(60)] + passage)) for i in range(300)], "doc_id bigint, text string")
+    sets = similarity._sets_of(docs, "doc_id", "text", docs.select(docs.doc_id.alias("key")))
+    assert similarity._meetings(sets).count() <= 3 * 300
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = link_documents(odd_docs).collect()
     assert len(rows) == 10 and all(r.component_id == r.doc_id for r in rows)
