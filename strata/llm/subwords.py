@@ -280,7 +280,9 @@ def score_texts(docs: DataFrame, model: Classifier, text: str = "text", column:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(shared.value.score(batch.column(0)))], names=[*keep, column])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(shared.value.score(batch.column(place)))], names=[*keep, column])
 
-    rows = docs.select(F.col(f"`{text}`").alias("__text"), *(F.col(f"`{c}`") for c in keep))
+    # A text that is kept travels once, as texts take most of a worker's memory.
+    place = keep.index(text) if text in keep else len(keep)
+    rows = docs.select(*(F.col(f"`{c}`") for c in keep), *([] if text in keep else [F.col(f"`{text}`").alias("__text")]))
     return map_batches(rows, score, rows.drop("__text").withColumn(column, F.lit(0.0)).schema)

@@ -1,5 +1,9 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from strata.llm import subwords
 from strata.llm.quality import fit_quality, score_quality
 from strata.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -37,3 +41,13 @@ def test_noise_is_told_from_prose(spark, odd_docs, no_docs):
     assert score_quality(odd_docs, model).count() == 10
     unlabelled = fit_quality(odd_docs, no_docs.withColumnRenamed("hits", "quality"))
     assert {r.score for r in score_quality(odd_docs, unlabelled).collect()} == {0.5}
+
+
+def test_a_text_that_is_kept_travels_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id bigint, text string")
+    model = subwords.fit_classifier(pa.array([], pa.string()), np.empty(0, np.int64), (0, 0), 50, False)
+    whole, ids = subwords.score_texts(docs, model), subwords.score_texts(docs, model, keep=["doc_id"])
+    whole.explain()
+    assert "__text" not in capsys.readouterr().out
+    assert sorted(map(tuple, whole.collect())) == [(1, "one text", 0.5), (2, None, 0.5)]
+    assert sorted(map(tuple, ids.collect())) == [(1, 0.5), (2, 0.5)]
