@@ -10,6 +10,7 @@ scoring takes one table lookup for each subword.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -111,18 +112,20 @@ class Bags:
     @classmethod
     def of(cls, chunks) -> Bags:
         """From the chunks that ``batches.text_chunks`` gives."""
-        # One growing buffer, as joining arrays at the end would take their memory twice.
-        ids, words, first = bytearray(), [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
-        for _, _, data, offsets in chunks:
-            found = find_subwords(data, offsets)
-            if len(found.words):
-                at = np.concatenate([np.flatnonzero(here) for here in found.here])
-                at, own = np.where(at < found.words[0], found.words[0], at), np.concatenate([i[h] for i, h in zip(found.ids, found.here, strict=True)])
-                order = np.argsort(at, kind="stable")
-                ids += own[order].tobytes()
-                words.append(words[-1][-1] + np.append(np.searchsorted(at[order], found.words[1:]), len(own)))
-            first.append(first[-1][-1] + found.first[1:])
-        return cls(np.frombuffer(ids, np.int32), np.concatenate(words), np.concatenate(first))
+        words, first = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
+        # The places take about ten times the memory of the texts.  In a file, the system loads those in use and can let them go.
+        with tempfile.TemporaryFile() as file:
+            for _, _, data, offsets in chunks:
+                found = find_subwords(data, offsets)
+                if len(found.words):
+                    at = np.concatenate([np.flatnonzero(here) for here in found.here])
+                    at, own = np.where(at < found.words[0], found.words[0], at), np.concatenate([i[h] for i, h in zip(found.ids, found.here, strict=True)])
+                    order = np.argsort(at, kind="stable")
+                    file.write(own[order])
+                    words.append(words[-1][-1] + np.append(np.searchsorted(at[order], found.words[1:]), len(own)))
+                first.append(first[-1][-1] + found.first[1:])
+            ids = np.asarray(np.memmap(file, np.int32, "r")) if words[-1][-1] else np.empty(0, np.int32)
+        return cls(ids, np.concatenate(words), np.concatenate(first))
 
 
 def passage_starts(first: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +155,7 @@ def train(bags: Bags, labels: np.ndarray, passage: int, searching: bool, epochs:
     vectors *= 2 / size
     weights, constant = random.uniform(-1, 1, size), 0.0
     speed, speed_w = np.full(BUCKETS, 1e-6), 1e-6
-    texts_with = np.zeros(BUCKETS, np.int64)
+    texts_with = np.zeros(BUCKETS, np.int32)
     for a, b in zip(bags.words[bags.first[:-1]].tolist(), bags.words[bags.first[1:]].tolist(), strict=True):
         texts_with[np.unique(bags.ids[a:b])] += 1
     common = texts_with >= LEAST_TEXTS
@@ -190,7 +193,8 @@ def train(bags: Bags, labels: np.ndarray, passage: int, searching: bool, epochs:
             speed_w += float((error @ means) @ (error @ means))
             weights -= rate * (error @ means) / np.sqrt(speed_w)
             constant -= rate * 0.1 * error.mean()
-    return vectors @ weights, constant
+    # The product is taken in double precision, so in parts: the vectors would take three times their memory.
+    return np.concatenate([part @ weights for part in np.split(vectors, 64)]), constant
 
 
 @dataclass

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -51,3 +52,18 @@ def test_a_text_that_is_kept_travels_once(spark, capsys):
     assert "__text" not in capsys.readouterr().out
     assert sorted(map(tuple, whole.collect())) == [(1, "one text", 0.5), (2, None, 0.5)]
     assert sorted(map(tuple, ids.collect())) == [(1, 0.5), (2, 0.5)]
+
+
+def test_learning_holds_no_table_of_all_subwords_in_memory():
+    rng = random.Random(8)
+    texts = pa.array([text(rng, None) for _ in range(12_000)])
+    subwords.Bags.of(subwords.text_chunks(texts[:1], subwords.SCORED_BYTES))
+    tracemalloc.start()
+    try:
+        bags = subwords.Bags.of(subwords.text_chunks(texts, subwords.SCORED_BYTES))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(bags.ids) == bags.words[-1] > 10_000_000
+    assert most < 0.9 * bags.ids.nbytes, (most, bags.ids.nbytes)
+    assert not len(subwords.Bags.of(subwords.text_chunks(pa.array(["", None]), subwords.SCORED_BYTES)).ids)
