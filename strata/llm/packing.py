@@ -143,7 +143,7 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", end
                 names = [key, "piece", "start", "length", "ids_crc32", "task", "number"]
                 yield pa.RecordBatch.from_arrays([*columns, lists(cut, pa.int32())] if with_ids else columns, names=[*names, "ids"] if with_ids else names)
         # Workers stay on for later stages, which need the memory more than the pieces.
-        encoder(tokenizer).known.clear()
+        encoder(tokenizer).forget()
 
     schema = f"`{key}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, task int, number bigint" + ", ids array<int>" * with_ids
     pieces = saved(map_batches(docs.select(F.col(f"`{key}`"), F.col(f"`{text}`")), tokenize, schema), "pieces")

@@ -106,7 +106,8 @@ class Codebook:
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1, np.int64)
     for batch in batches:
-        for ids in batch.column(0).to_pylist():
+        for at in range(0, batch.num_rows, 1000):
+            ids = b"".join(batch.column(0).slice(at, 1000).to_pylist())
             own = np.bincount(np.frombuffer(ids, "<u2"), minlength=len(counts))
             own[: len(counts)] += counts
             counts = own

@@ -1,7 +1,8 @@
 """Token ids of whole texts, with the ``tokenizers`` library and a tokenizer file.
 
 Byte-level tokenizers split a text by a fixed pattern and encode each piece on its own.  Here numpy finds the pieces of many
-texts at once, and the library encodes each distinct piece only once per worker; the ids are those of encoding every text whole.
+texts at once and looks their ids up in a hash table, and the library encodes the pieces that are not there.  The ids are those of
+encoding every text whole.
 Texts that spell one of the file's added tokens, such as ``<|endoftext|>``, are in fact encoded whole.
 """
 
@@ -20,8 +21,9 @@ import pyarrow.compute as pc
 
 from strata.llm.batches import _RADIX, _powers, mix, text_chunks
 
-#: Distinct pieces remembered by a worker before it starts afresh.
-REMEMBERED_PIECES = 600_000
+#: A worker remembers pieces in 2 ** SLOT_BITS slots, and starts afresh once their ids fill REMEMBERED_IDS.
+SLOT_BITS = 21
+REMEMBERED_IDS = 12_000_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 #: Characters with Unicode's White_Space property.
@@ -101,7 +103,14 @@ class Encoder:
         self.by_pieces = not setup.get("normalizer") and splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space") and splitter.get("use_regex", True)
         self.added = [token["content"] for token in setup.get("added_tokens") or []]
         self.model, self.signs = self.tokenizer.model, _byte_signs()
-        self.known: dict[int, bytes] = {}
+        self.forget()
+
+    def forget(self, room: int = 0) -> None:
+        """Drop all remembered pieces, and make place for the ids of new ones: ``room`` at least."""
+        self.keys = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.keys[0] = ~np.uint64(0)  # an empty slot holds a hash that belongs in another
+        self.begins, self.sizes = np.zeros(1 << SLOT_BITS, np.uint32), np.zeros(1 << SLOT_BITS, np.uint32)
+        self.ids, self.used = np.empty(max(REMEMBERED_IDS, room), np.uint32), 0
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids (uint32) of each text in order; null counts as empty."""
@@ -132,25 +141,34 @@ class Encoder:
         starts = split_pieces(codes, chars)
         up, down = _powers(1 << max(20, len(codes).bit_length()))
         hashes = mix(np.add.reduceat(_characters()[1][codes] * up[: len(codes)], starts) * down[starts])
-        keys, where, which = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        if new:
-            signs, at, ends = self.signs[data].tobytes().decode("utf-16-le"), places[starts], places[np.append(starts[1:], len(codes))]
-            for i, a, b in zip(new, at[where[new]].tolist(), ends[where[new]].tolist(), strict=True):
-                self.known[keys[i]] = array("I", [t.id for t in self.model.tokenize(signs[a:b])]).tobytes()
-        found = [self.known[k] for k in keys]
-        ids = np.frombuffer(b"".join(found), np.uint32)
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        begins = np.cumsum(lengths) - lengths
-        own = lengths[which]
-        ends = np.cumsum(own)
-        out = ids[np.repeat(begins[which] - ends + own, own) + np.arange(ends[-1])]
+        if self.used + len(data) > len(self.ids):
+            self.forget(len(data))
+        slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        begins, sizes = self.begins[slots].astype(np.int64), self.sizes[slots].astype(np.int64)
+        new = np.flatnonzero(self.keys[slots] != hashes)
+        if len(new):
+            _, where, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            where = new[where]
+            own_begins, own_sizes = self._encode_pieces(data, places[starts[where]], places[np.append(starts, len(codes))[where + 1]])
+            begins[new], sizes[new] = own_begins[which], own_sizes[which]
+            self.keys[slots[where]], self.begins[slots[where]], self.sizes[slots[where]] = hashes[where], own_begins, own_sizes
+        ends = np.cumsum(sizes)
+        out = self.ids[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1])]
         cuts = np.append(0, ends)[np.searchsorted(starts, chars)].tolist()
         yield from (out[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))
 
+    def _encode_pieces(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode pieces given by their bytes, and keep the ids; returns where each piece's ids begin and how many they are."""
+        signs, ids, sizes = self.signs[data].tobytes().decode("utf-16-le"), array("I"), []
+        for a, b in zip(begins.tolist(), ends.tolist(), strict=True):
+            own = [t.id for t in self.model.tokenize(signs[a:b])]
+            ids.extend(own)
+            sizes.append(len(own))
+        sizes = np.array(sizes, np.int64)
+        first, self.used = self.used, self.used + len(ids)
+        self.ids[first : self.used] = ids
+        return first + np.cumsum(sizes) - sizes, sizes
+
 
 @cache
 def encoder(path: str) -> Encoder:

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from strata.llm import tokens
 from strata.llm.packing import pack_documents, plan_sequences
 from strata.llm.token_files import Codebook, code_lengths, read_token_files, read_token_ids, token_file_folder, write_token_files
 from strata.llm.tokens import default_tokenizer, encoder
@@ -30,6 +31,32 @@ def test_added_tokens_in_a_text_get_their_own_ids():
     assert found == [plain_ids(t) for t in texts] and found[0] == [64, 220, 50256, 275]
 
 
+def test_pieces_that_share_a_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "SLOT_BITS", 3)
+    monkeypatch.setattr(tokens, "REMEMBERED_IDS", 100)
+    small, texts = tokens.Encoder(default_tokenizer()), [f"word{i % 7} été{i} and {i * i}" for i in range(60)]
+    for part in (texts[:20], texts[10:40], texts):
+        assert [x.tolist() for x in small.encode(pa.array(part))] == [plain_ids(t) for t in part]
+
+
+def test_most_of_many_different_pieces_are_encoded_once():
+    class Counted:
+        def __init__(self, model):
+            self.model, self.calls = model, 0
+
+        def tokenize(self, piece):
+            self.calls += 1
+            return self.model.tokenize(piece)
+
+    own = tokens.Encoder(default_tokenizer())
+    own.model = model = Counted(own.model)
+    texts = pa.array([" ".join(map(str, range(a, a + 10_000))) for a in range(100_000, 800_000, 10_000)])
+    first = [x.tobytes() for x in own.encode(texts)]
+    once = model.calls
+    assert [x.tobytes() for x in own.encode(texts)] == first
+    assert model.calls - once < once / 2
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(1, 10**9), min_size=1, max_size=300), st.data())
 def test_codes_are_short_prefix_free_and_decode(counts, data):
